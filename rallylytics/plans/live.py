@@ -19,6 +19,7 @@ from rallylytics.operators.reports import (
     serve_points,
     serve_report,
 )
+from rallylytics.operators.trend import loess, penalized_spline
 from rallylytics.operators.selection import (
     opponent_facet,
     rotation_facet,
@@ -84,6 +85,16 @@ def serve_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serve_points(default_selection(spark, tables_dir))
 
 
+def serve_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LOESS curve of break points won on serve against serves, per match and player."""
+    return loess(serve_points_job(spark, tables_dir), "serve_attempts", "serve_break_points")
+
+
+def serve_trend_smooth_large_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serve trend as a penalised regression spline, the smoother for many points."""
+    return penalized_spline(serve_points_job(spark, tables_dir), "serve_attempts", "serve_break_points")
+
+
 def report_column_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The attack report narrowed to players matching ``an`` with a kill rate of 40-60%."""
     return filter_report(

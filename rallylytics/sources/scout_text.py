@@ -37,14 +37,17 @@ def file_texts(scout_files: DataFrame) -> DataFrame:
     file is the unit of work, so section tagging, the per-file context
     aggregation, the context join and the rally windows downstream all run in
     this partitioning without another shuffle, and a table stored in a few large
-    row groups still spreads over all cores.
+    row groups still spreads over all cores. Parsing costs CPU rather than bytes,
+    so the partition count is the session's ``spark.sql.shuffle.partitions``
+    (fixed, so adaptive execution does not merge the parse into a few tasks).
     """
+    partitions = int(scout_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.regexp_replace(F.col("value"), "^\ufeff", "")
-    text = F.regexp_replace(text, "\r?\n$", "")
+    text = F.regexp_replace(text, "\r?\n\\z", "")
     return (
         scout_files.select("source_file", "modified_at", text.alias("text"))
         .where(F.col("text") != "")
-        .repartition("source_file")
+        .repartition(partitions, "source_file")
     )
 
 

@@ -240,3 +240,44 @@ SELECT c.source_file, m.match_id AS match_number, c.copies, c.kept
 FROM copies c LEFT JOIN matches m ON c.source_file = m.source_file
 WHERE c.copies > 1
 """
+
+VALIDATE_SCOUT_FILES_SQL = _ROSTERS.replace(
+    "WHERE text <> ''", "WHERE text <> '' AND NOT regexp_full_match(text, '\\s*')"
+) + _RECORDS + _TOUCHES + _RALLY_IDS + r""",
+setter_calls AS (
+    SELECT DISTINCT source_file, f[1] AS code FROM data_rows WHERE section = '[3SETTERCALL]'
+),
+findings AS (
+    SELECT source_file, CAST(NULL AS INTEGER) AS line_no, 'empty' AS problem
+    FROM scout_files WHERE regexp_full_match(value, '\s*')
+    UNION ALL
+    SELECT source_file, NULL, 'no_scout_section' FROM scout_files
+    WHERE NOT regexp_full_match(value, '\s*')
+      AND source_file NOT IN (SELECT source_file FROM lines WHERE section = '[3SCOUT]')
+    UNION ALL
+    SELECT source_file, line_no, 'unknown_record' FROM records WHERE kind = 'other'
+    UNION ALL
+    SELECT t.source_file, t.line_no, 'unknown_jersey' FROM touches t
+    WHERE NOT EXISTS (SELECT 1 FROM rosters r WHERE r.source_file = t.source_file
+                      AND r.side = t.side AND r.player_number = t.player_number)
+    UNION ALL
+    SELECT r.source_file, r.line_no, 'undeclared_setter_call' FROM records r
+    WHERE r.kind = 'touch' AND substr(r.code, 4, 1) = 'E' AND substr(r.code, 7, 2) <> '~~'
+      AND NOT EXISTS (SELECT 1 FROM setter_calls c WHERE c.source_file = r.source_file
+                      AND c.code = substr(r.code, 7, 2))
+    UNION ALL
+    SELECT source_file, min(line_no), 'unfinished_rally' FROM (
+        SELECT *, max(CASE WHEN kind = 'point' THEN rally_id END)
+                  OVER (PARTITION BY source_file) AS last_closed
+        FROM rally_ids
+    ) WHERE kind = 'touch' AND rally_id > coalesce(last_closed, 0)
+    GROUP BY source_file
+    UNION ALL
+    SELECT source_file, NULL, 'duplicate_content' FROM (
+        SELECT source_file, row_number() OVER (
+            PARTITION BY value ORDER BY modified_at, source_file) AS k
+        FROM scout_files WHERE value <> ''
+    ) WHERE k > 1
+)
+SELECT * FROM findings
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rallylytics.functions.codes import point_scores, side_of, touch_columns
 from rallylytics.operators.facts import FACT_COLUMNS, derive_facts
 from rallylytics.operators.rally import first_in_rally, with_rally_ids
-from rallylytics.sources.scout_text import TOUCH_COLUMNS, file_context, play_records, roster_name
+from rallylytics.sources.scout_text import TOUCH_COLUMNS, play_records, roster_name, with_file_context
 
 ARCHIVE_FACT_COLUMNS = (
     "source_file", "line_no", "match_id", "match_date", "match_year",
@@ -26,11 +26,15 @@ ARCHIVE_FACT_COLUMNS = (
 def archive_plays(lines_df: DataFrame) -> DataFrame:
     """One play row per ``[3SCOUT]`` record with teams, player, rally id and rally context.
 
-    The records are joined to their file's context on ``source_file``; the rally
-    windows are partitioned by ``source_file`` as well, so they reuse the join's
-    partitioning.
+    The file's context is attached to every line by a window over the file, and
+    the rally windows are partitioned by ``source_file`` as well: the whole parse
+    runs in the one partitioning the files were shuffled into.
     """
-    records = play_records(lines_df)
+    context_columns = (
+        "match_id", "match_date", "home_team_id", "home_team", "visiting_team_id", "visiting_team", "roster"
+    )
+    lines_df = with_file_context(lines_df)
+    records = play_records(lines_df, carry=context_columns)
     decoded = touch_columns(F.col("code"))
     is_touch = F.col("kind") == "touch"
     home_score, visiting_score = point_scores(F.col("code"))
@@ -44,7 +48,7 @@ def archive_plays(lines_df: DataFrame) -> DataFrame:
     )
     at_home = F.col("side") == "home"
     on_side = F.col("side") == "visiting"
-    plays = plays.join(file_context(lines_df), "source_file", "left").select(
+    plays = plays.select(
         "*",
         F.when(at_home, F.col("home_team")).when(on_side, F.col("visiting_team")).alias("team"),
         F.when(at_home, F.col("home_team_id")).when(on_side, F.col("visiting_team_id")).alias("team_id"),

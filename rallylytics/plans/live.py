@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylytics.operators.current_log import current_log
+from rallylytics.operators.current_log import current_log, matches_of
 from rallylytics.operators.facts import derive_facts
 from rallylytics.operators.reports import (
     attack_report,
@@ -33,19 +33,27 @@ from rallylytics.sources import tables
 DEFAULT_TEAM = "Northgate Volley"
 
 
-def build_current_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_log(tables.play_log(spark, tables_dir))
+def build_current_log(
+    spark: SparkSession, tables_dir: str, teams: list[str] | None = None
+) -> DataFrame:
+    """The current live log; with ``teams``, only the matches those teams play in."""
+    return current_log(matches_of(tables.play_log(spark, tables_dir), teams))
 
 
-def build_live_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows of the current live log, with rally context and normalised names."""
+def build_live_facts(
+    spark: SparkSession, tables_dir: str, teams: list[str] | None = None
+) -> DataFrame:
+    """Fact rows of the current live log, with rally context and normalised names.
+
+    With ``teams``, only matches those teams play in are read (a filter the scan applies).
+    """
     return derive_facts(
-        build_current_log(spark, tables_dir), tables.player_aliases(spark, tables_dir), "match_id"
+        build_current_log(spark, tables_dir, teams), tables.player_aliases(spark, tables_dir), "match_id"
     )
 
 
 def default_selection(spark: SparkSession, tables_dir: str, team: str = DEFAULT_TEAM) -> DataFrame:
-    return select_facts(build_live_facts(spark, tables_dir), [team])
+    return select_facts(build_live_facts(spark, tables_dir, [team]), [team])
 
 
 def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -117,7 +125,10 @@ def serve_report_by_team_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def selection_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the default team in rotations 1-3 inside the crunch zone."""
     selected = select_facts(
-        build_live_facts(spark, tables_dir), [DEFAULT_TEAM], rotations=[1, 2, 3], crunch=[True]
+        build_live_facts(spark, tables_dir, [DEFAULT_TEAM]),
+        [DEFAULT_TEAM],
+        rotations=[1, 2, 3],
+        crunch=[True],
     )
     return selected.select(
         "match_id", "line_no", "opponent", "team_rotation", "crunch_zone", "skill", "player_name"
@@ -129,8 +140,8 @@ def team_facet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def opponent_facet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return opponent_facet(build_live_facts(spark, tables_dir), DEFAULT_TEAM)
+    return opponent_facet(build_live_facts(spark, tables_dir, [DEFAULT_TEAM]), DEFAULT_TEAM)
 
 
 def rotation_facet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rotation_facet(build_live_facts(spark, tables_dir), DEFAULT_TEAM)
+    return rotation_facet(build_live_facts(spark, tables_dir, [DEFAULT_TEAM]), DEFAULT_TEAM)

@@ -103,11 +103,12 @@ def blank_as_null(value: Column) -> Column:
 
 def section_rows(lines_df: DataFrame, *sections: str) -> DataFrame:
     """Non-empty data rows of the given sections (header lines excluded), with parsed fields."""
-    return lines_df.where(
+    rows = lines_df.where(
         F.col("section").isin(*sections)
         & (F.col("section_row") > 0)
         & (F.trim(F.col("line")) != "")
-    ).withColumn("fields", fields(F.col("line")))
+    )
+    return rows if "fields" in rows.columns else rows.withColumn("fields", fields(F.col("line")))
 
 
 def matches(lines_df: DataFrame) -> DataFrame:
@@ -213,8 +214,11 @@ def _zero_as_null(value: Column) -> Column:
     return F.when(value != 0, value)
 
 
-def play_records(lines_df: DataFrame) -> DataFrame:
-    """One row per non-empty ``[3SCOUT]`` line: the code, its kind and the typed fields."""
+def play_records(lines_df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-empty ``[3SCOUT]`` line: the code, its kind and the typed fields.
+
+    ``carry`` names further columns of ``lines_df`` to keep on each record.
+    """
     rows = section_rows(lines_df, SCOUT)
     parts = F.col("fields")
     code = field(parts, 1)
@@ -232,6 +236,7 @@ def play_records(lines_df: DataFrame) -> DataFrame:
         _coordinate(parts, 7).alias("end_coordinate"),
         _int_run(parts, 15, 6).alias("home_lineup"),
         _int_run(parts, 21, 6).alias("visiting_lineup"),
+        *carry,
     )
 
 
@@ -250,41 +255,68 @@ def decode_touches(records: DataFrame) -> DataFrame:
     )
 
 
-def file_context(lines_df: DataFrame) -> DataFrame:
-    """One row per file with what its play records refer to: match identity, both teams and
-    the roster entries ``(side, player_number, player_name)``.
+def _context_columns(section: Column, parts: Column, window: Window | None = None) -> dict[str, Column]:
+    """Aggregates that describe a file: its match row, its team rows and its roster entries.
 
-    Built by one aggregation over the few header lines of each file; partial
-    aggregation runs inside the task that split the file.
+    With ``window`` they are computed as window aggregates over it.
     """
-    rows = section_rows(lines_df, MATCH, TEAMS, PLAYERS_HOME, PLAYERS_VISITING)
-    section = F.col("section")
-    is_match, is_team = section == MATCH, section == TEAMS
-    is_player = section.isin(PLAYERS_HOME, PLAYERS_VISITING)
-    parts = F.col("fields")
+
+    def agg(column: Column) -> Column:
+        return column.over(window) if window is not None else column
+
+    data_row = (F.col("section_row") > 0) & (F.trim(F.col("line")) != "")
+    is_match = data_row & (section == MATCH)
+    is_team = data_row & (section == TEAMS)
+    is_player = data_row & section.isin(PLAYERS_HOME, PLAYERS_VISITING)
     roster_entry = F.struct(
         F.col("line_no"),
         F.when(section == PLAYERS_HOME, "home").otherwise("visiting").alias("side"),
         int_field(parts, 2).alias("player_number"),
         F.concat(field(parts, 11), F.lit(" "), field(parts, 10)).alias("player_name"),
     )
-    per_file = rows.groupBy("source_file").agg(
-        F.min_by(F.when(is_match, parts), F.when(is_match, F.col("line_no"))).alias("m"),
-        F.sort_array(F.collect_list(F.when(is_team, F.struct("line_no", "fields")))).alias("t"),
-        F.sort_array(F.collect_list(F.when(is_player, roster_entry))).alias("roster"),
-    )
-    home = F.try_element_at(F.col("t"), F.lit(1))["fields"]
-    visiting = F.try_element_at(F.col("t"), F.lit(2))["fields"]
-    return per_file.select(
-        "source_file",
-        blank_as_null(field(F.col("m"), 8)).alias("match_id"),
-        F.try_to_date(field(F.col("m"), 1), "MM/dd/yyyy").alias("match_date"),
+    return {
+        "_m": agg(F.min_by(F.when(is_match, parts), F.when(is_match, F.col("line_no")))),
+        "_t": F.sort_array(
+            agg(F.collect_list(F.when(is_team, F.struct(F.col("line_no"), parts.alias("fields")))))
+        ),
+        "roster": F.sort_array(agg(F.collect_list(F.when(is_player, roster_entry)))),
+    }
+
+
+def _context_fields() -> list[Column]:
+    home = F.try_element_at(F.col("_t"), F.lit(1))["fields"]
+    visiting = F.try_element_at(F.col("_t"), F.lit(2))["fields"]
+    return [
+        blank_as_null(field(F.col("_m"), 8)).alias("match_id"),
+        F.try_to_date(field(F.col("_m"), 1), "MM/dd/yyyy").alias("match_date"),
         blank_as_null(field(home, 1)).alias("home_team_id"),
         blank_as_null(field(home, 2)).alias("home_team"),
         blank_as_null(field(visiting, 1)).alias("visiting_team_id"),
         blank_as_null(field(visiting, 2)).alias("visiting_team"),
-        "roster",
-    )
+    ]
+
+
+def file_context(lines_df: DataFrame) -> DataFrame:
+    """One row per file with what its play records refer to: match identity, both teams and
+    the roster entries ``(side, player_number, player_name)``."""
+    rows = lines_df.withColumn("fields", fields(F.col("line")))
+    aggregates = _context_columns(F.col("section"), F.col("fields"))
+    per_file = rows.groupBy("source_file").agg(*[c.alias(n) for n, c in aggregates.items()])
+    return per_file.select("source_file", *_context_fields(), "roster")
+
+
+def with_file_context(lines_df: DataFrame) -> DataFrame:
+    """Every line with its file's match identity, teams and roster attached.
+
+    The context is a window aggregate over each file's lines. Lines are already
+    hash-partitioned by file, so this reuses that partitioning: no second scan of
+    the text, no join and no further shuffle.
+    """
+    whole_file = Window.partitionBy("source_file")
+    rows = lines_df.withColumn("fields", fields(F.col("line")))
+    aggregates = _context_columns(F.col("section"), F.col("fields"), whole_file)
+    rows = rows.select("*", *[c.alias(n) for n, c in aggregates.items()])
+    return rows.select("*", *_context_fields()).drop("_m", "_t")
 
 
 def roster_name(roster: Column, side: Column, player_number: Column) -> Column:

@@ -15,7 +15,7 @@ from rallylytics.operators.archive import archive_facts
 from rallylytics.operators.identity import id_spellings, identity_clusters
 from rallylytics.operators.quality import duplicate_files, validate_scout_files
 from rallylytics.operators.rally import with_rally_ids
-from rallylytics.operators.reports import attack_report
+from rallylytics.operators.reports import attack_report, reception_report, serve_report
 from rallylytics.operators.selection import select_facts
 from rallylytics.plans.live import DEFAULT_TEAM, write_table
 from rallylytics.sources import scout_text as st
@@ -107,6 +107,16 @@ def archive_attack_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return attack_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
 
 
+def archive_reception_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default team's reception report computed from the archived files."""
+    return reception_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
+
+
+def archive_serve_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default team's serve report computed from the archived files."""
+    return serve_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
+
+
 def archive_season_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, sets won and sets lost per team and calendar year of the archive."""
     matches = st.matches(archive_lines(spark, tables_dir)).where(F.col("match_date").isNotNull())

@@ -15,6 +15,7 @@ from rallylytics.operators.facts import derive_facts
 from rallylytics.operators.reports import (
     attack_report,
     filter_report,
+    for_display,
     reception_report,
     serve_points,
     serve_report,
@@ -103,6 +104,11 @@ def serve_trend_smooth_large_job(spark: SparkSession, tables_dir: str) -> DataFr
     return penalized_spline(serve_points_job(spark, tables_dir), "serve_attempts", "serve_break_points")
 
 
+def attack_report_display_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attack report as the dashboard shows it: headings, and kill rates as percentages."""
+    return for_display(attack_report_job(spark, tables_dir))
+
+
 def report_column_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The attack report narrowed to players matching ``an`` with a kill rate of 40-60%."""
     return filter_report(

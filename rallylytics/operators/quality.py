@@ -8,18 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallylytics.operators.rally import with_rally_ids
+from rallylytics.functions.codes import record_kind, touch_columns
 from rallylytics.sources import scout_text as st
 
 FINDING_COLUMNS = ("source_file", "line_no", "problem")
 
 
 def content_copies(scout_files: DataFrame) -> DataFrame:
-    """``source_file, copies, kept`` for every non-empty file, by identical content.
-
-    Content is identified by its SHA-256 digest and length, so grouping moves a
-    fixed-size key per file instead of the file text. ``kept`` marks one file per
-    content: the earliest upload, ties to the smallest name.
+    """``source_file, modified_at, copies, kept`` for every non-empty file, by identical content.
+
+    Content is identified by its SHA-256 digest and length, so no step moves the
+    file text. Copies are counted by an aggregation, combined map-side, so content
+    uploaded very many times costs one partial row per task; the counts are
+    joined back by content key, where adaptive execution splits a hot key.
+    ``kept`` marks one file per content: the earliest upload, ties to the
+    smallest name.
     """
     files = scout_files.where(F.col("value") != "").select(
         "source_file",
@@ -27,23 +30,30 @@ def content_copies(scout_files: DataFrame) -> DataFrame:
         F.sha2(F.col("value"), 256).alias("_digest"),
         F.length("value").alias("_length"),
     )
-    same = Window.partitionBy("_digest", "_length")
-    first = same.orderBy("modified_at", "source_file")
-    return files.select(
+    groups = files.groupBy("_digest", "_length").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("modified_at", "source_file")).alias("_first"),
+    )
+    return files.join(groups, ["_digest", "_length"]).select(
         "source_file",
         "modified_at",
-        F.count(F.lit(1)).over(same).alias("copies"),
-        (F.row_number().over(first) == 1).alias("kept"),
+        "copies",
+        (F.col("_first.source_file") == F.col("source_file")).alias("kept"),
     )
 
 
 def duplicate_files(scout_files: DataFrame) -> DataFrame:
-    """Files whose content was uploaded more than once, with the match number and the copy to keep."""
+    """Files whose content was uploaded more than once, with the match number and the copy to keep.
+
+    The match number is read from each file's text in the same narrow scan.
+    """
+    numbers = scout_files.select(
+        "source_file", st.match_number(F.regexp_replace("value", "^\ufeff", "")).alias("match_number")
+    )
     copies = content_copies(scout_files).where(F.col("copies") > 1)
-    numbers = st.matches(st.lines(scout_files))
-    return copies.join(
-        numbers.select("source_file", F.col("match_id").alias("match_number")), "source_file", "left"
-    ).select("source_file", "match_number", F.col("copies").cast("bigint"), "kept")
+    return copies.join(numbers, "source_file").select(
+        "source_file", "match_number", F.col("copies").cast("bigint"), "kept"
+    )
 
 
 def validate_scout_files(scout_files: DataFrame) -> DataFrame:
@@ -51,72 +61,65 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
 
     Problems: ``empty``, ``no_scout_section``, ``unknown_record``, ``unknown_jersey``,
     ``undeclared_setter_call``, ``unfinished_rally`` and ``duplicate_content``.
+
+    The archive is parsed once: every line carries its file's context (roster,
+    declared setter calls, whether a play log exists) from a window over the
+    file, each line gets the list of its problems, and one explode turns the
+    lists into findings. Empty files and copies are found from the raw rows.
     """
+    blank = F.col("value").rlike(r"^\s*$")
     null_line = F.lit(None).cast("int")
-    empty = scout_files.where(F.col("value").rlike(r"^\s*$")).select(
+    empty = scout_files.where(blank).select(
         "source_file", null_line.alias("line_no"), F.lit("empty").alias("problem")
     )
-
-    lines_df = st.lines(scout_files.where(~F.col("value").rlike(r"^\s*$")))
-    per_file = lines_df.groupBy("source_file").agg(
-        F.max(F.col("section") == st.SCOUT).alias("has_scout")
-    )
-    no_scout = per_file.where(~F.col("has_scout")).select(
-        "source_file", null_line.alias("line_no"), F.lit("no_scout_section").alias("problem")
+    duplicate = content_copies(scout_files).where((F.col("copies") > 1) & ~F.col("kept")).select(
+        "source_file", null_line.alias("line_no"), F.lit("duplicate_content").alias("problem")
     )
 
-    records = st.play_records(lines_df)
-    unknown = records.where(F.col("kind") == "other").select(
-        "source_file", "line_no", F.lit("unknown_record").alias("problem")
+    lines_df = st.with_file_context(st.lines(scout_files.where(~blank)))
+    in_scout = (F.col("section") == st.SCOUT) & (F.col("section_row") > 0) & (F.trim("line") != "")
+    code = st.field(F.col("fields"), 1)
+    decoded = touch_columns(code)
+    whole_file = Window.partitionBy("source_file")
+    marked = lines_df.select(
+        "*",
+        F.when(in_scout, record_kind(code)).alias("_kind"),
+        code.alias("_code"),
+        decoded["side"].alias("_side"),
+        decoded["player_number"].alias("_jersey"),
     )
-
-    touches = st.decode_touches(records).join(
-        st.file_context(lines_df).select("source_file", "roster"), "source_file", "left"
+    is_touch = F.coalesce(F.col("_kind") == "touch", F.lit(False))
+    marked = marked.withColumn(
+        "_last_point", F.max(F.when(F.col("_kind") == "point", F.col("line_no"))).over(whole_file)
+    )
+    after_last_point = is_touch & (F.col("line_no") > F.coalesce(F.col("_last_point"), F.lit(0)))
+    marked = marked.withColumn(
+        "_first_unfinished", F.min(F.when(after_last_point, F.col("line_no"))).over(whole_file)
     )
     rostered = F.exists(
         F.col("roster"),
-        lambda e: (e["side"] == F.col("side")) & (e["player_number"] == F.col("player_number")),
-    )
-    unrostered = touches.where(~F.coalesce(rostered, F.lit(False))).select(
-        "source_file", "line_no", F.lit("unknown_jersey").alias("problem")
-    )
-
-    declared_calls = (
-        st.code_dictionaries(lines_df)
-        .where(F.col("kind") == "setter")
-        .select("source_file", F.col("code").alias("_call"))
-        .distinct()
-    )
-    set_calls = (
-        records.where((F.col("kind") == "touch") & (F.substring("code", 4, 1) == "E"))
-        .select("source_file", "line_no", F.substring("code", 7, 2).alias("_call"))
-        .where(F.col("_call") != "~~")
-    )
-    undeclared = set_calls.join(declared_calls, ["source_file", "_call"], "left_anti").select(
-        "source_file", "line_no", F.lit("undeclared_setter_call").alias("problem")
+        lambda e: (e["side"] == F.col("_side")) & (e["player_number"] == F.col("_jersey")),
     )
-
-    rallies = with_rally_ids(records, "source_file", F.col("kind") == "point")
-    by_file = Window.partitionBy("source_file")
-    last_rally = rallies.select(
-        "*",
-        F.max(F.when(F.col("kind") == "point", F.col("rally_id"))).over(by_file).alias("_last_closed"),
-    ).where(
-        (F.col("kind") == "touch")
-        & (F.col("rally_id") > F.coalesce(F.col("_last_closed"), F.lit(0)))
+    call = F.substring(F.col("_code"), 7, 2)
+    undeclared = (
+        is_touch
+        & (F.substring(F.col("_code"), 4, 1) == "E")
+        & (call != "~~")
+        & ~F.array_contains(F.col("setter_calls"), call)
     )
-    unfinished = last_rally.groupBy("source_file").agg(
-        F.min("line_no").alias("line_no")
-    ).select("source_file", "line_no", F.lit("unfinished_rally").alias("problem"))
-
-    duplicate = content_copies(scout_files).where((F.col("copies") > 1) & ~F.col("kept")).select(
-        "source_file", null_line.alias("line_no"), F.lit("duplicate_content").alias("problem")
+    problems = F.array_compact(
+        F.array(
+            F.when((F.col("line_no") == 1) & ~F.col("has_scout"), F.lit("no_scout_section")),
+            F.when(F.col("_kind") == "other", F.lit("unknown_record")),
+            F.when(is_touch & ~F.coalesce(rostered, F.lit(False)), F.lit("unknown_jersey")),
+            F.when(undeclared, F.lit("undeclared_setter_call")),
+            F.when(F.col("line_no") == F.col("_first_unfinished"), F.lit("unfinished_rally")),
+        )
     )
-    return (
-        empty.unionByName(no_scout)
-        .unionByName(unknown)
-        .unionByName(unrostered)
-        .unionByName(undeclared)
-        .unionByName(unfinished)
-        .unionByName(duplicate)
+    found = marked.select("source_file", "line_no", F.explode(problems).alias("problem"))
+    found = found.select(
+        "source_file",
+        F.when(F.col("problem") != "no_scout_section", F.col("line_no")).alias("line_no"),
+        "problem",
     )
+    return empty.unionByName(found).unionByName(duplicate)

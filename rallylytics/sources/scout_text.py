@@ -274,8 +274,11 @@ def _context_columns(section: Column, parts: Column, window: Window | None = Non
         int_field(parts, 2).alias("player_number"),
         F.concat(field(parts, 11), F.lit(" "), field(parts, 10)).alias("player_name"),
     )
+    is_setter_call = data_row & (section == SETTER_CALLS)
     return {
         "_m": agg(F.min_by(F.when(is_match, parts), F.when(is_match, F.col("line_no")))),
+        "setter_calls": agg(F.collect_set(F.when(is_setter_call, field(parts, 1)))),
+        "has_scout": F.coalesce(agg(F.max(section == SCOUT)), F.lit(False)),
         "_t": F.sort_array(
             agg(F.collect_list(F.when(is_team, F.struct(F.col("line_no"), parts.alias("fields")))))
         ),
@@ -302,7 +305,7 @@ def file_context(lines_df: DataFrame) -> DataFrame:
     rows = lines_df.withColumn("fields", fields(F.col("line")))
     aggregates = _context_columns(F.col("section"), F.col("fields"))
     per_file = rows.groupBy("source_file").agg(*[c.alias(n) for n, c in aggregates.items()])
-    return per_file.select("source_file", *_context_fields(), "roster")
+    return per_file.select("source_file", *_context_fields(), "roster", "setter_calls", "has_scout")
 
 
 def with_file_context(lines_df: DataFrame) -> DataFrame:
@@ -319,6 +322,20 @@ def with_file_context(lines_df: DataFrame) -> DataFrame:
     return rows.select("*", *_context_fields()).drop("_m", "_t")
 
 
+def first_match_row(text: Column) -> Column:
+    """The first non-empty line after the ``[3MATCH]`` header, read from the raw text.
+
+    A narrow expression on the file text: no split into lines, no shuffle.
+    """
+    row = F.regexp_extract(text, r"(?m)^\[3MATCH\] *\r?\n(?:[ \t]*\r?\n)*([^\r\n]*)", 1)
+    return F.when(text.rlike(r"(?m)^\[3MATCH\] *\r?$"), row)
+
+
+def match_number(text: Column) -> Column:
+    """Field 8 of the first ``[3MATCH]`` row (null without one)."""
+    return blank_as_null(F.trim(F.try_element_at(F.split(first_match_row(text), ";", -1), F.lit(8))))
+
+
 def roster_name(roster: Column, side: Column, player_number: Column) -> Column:
     """Raw name of the first roster entry with this side and jersey; null when not rostered."""
     found = F.filter(roster, lambda e: (e["side"] == side) & (e["player_number"] == player_number))

@@ -18,12 +18,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rallylytics.session import cut_lineage
+
 
 def _by_x(points: DataFrame, x: str, y: str) -> DataFrame:
-    return points.groupBy(F.col(x).cast("double").alias("x")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(F.col(y).cast("double")).alias("sy"),
-        F.sum(F.col(y).cast("double") * F.col(y).cast("double")).alias("syy"),
+    """One row per distinct x with the point count and the sums of y and y squared.
+
+    The result is small and feeds several branches of the fit, so it is
+    checkpointed to the shared folder: the points upstream are computed once.
+    """
+    return cut_lineage(
+        points.groupBy(F.col(x).cast("double").alias("x")).agg(
+            F.count(F.lit(1)).cast("double").alias("n"),
+            F.sum(F.col(y).cast("double")).alias("sy"),
+            F.sum(F.col(y).cast("double") * F.col(y).cast("double")).alias("syy"),
+        )
     )
 
 

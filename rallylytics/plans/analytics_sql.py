@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analysis jobs, used to test them.
+"""Checking SQL (DuckDB dialect) for the analysis jobs, used to test them.
 
 Each constant is a self-contained query over the raw tables registered as views.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive jobs, used to test the parser.
+"""Checking SQL (DuckDB dialect) for the archive jobs, used to test the parser.
 
 The queries parse the raw ``scout_files`` text with SQL string functions, written
 independently of the Spark code, over the tables registered as views.

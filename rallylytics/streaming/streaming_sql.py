@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs."""
+"""Checking SQL (DuckDB dialect) for the final tables of the streaming jobs."""
 
 _CURRENT_LOG = """
 WITH current_log AS (

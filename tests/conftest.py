@@ -88,7 +88,7 @@ def rows_of(pdf, columns):
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str):
-    """The Spark result equals the reference SQL result as a multiset of rows."""
+    """The Spark result equals the checking SQL result as a multiset of rows."""
     columns = spark_df.columns
     got = rows_of(spark_df.toPandas(), columns)
     expected_pdf = duckdb_frame(sql, tables_dir)

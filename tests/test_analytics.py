@@ -1,4 +1,4 @@
-"""Analysis jobs against their reference SQL; approximate jobs within their stated tolerance."""
+"""Analysis jobs against their checking SQL; approximate jobs within their stated tolerance."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
-def test_matches_reference_sql_odd(spark, odd_dir, job, query):
+def test_matches_checking_sql_odd(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), query, odd_dir)
 
 

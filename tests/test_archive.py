@@ -26,10 +26,10 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
-def test_matches_reference_sql_odd(spark, odd_dir, job, query):
+def test_matches_checking_sql_odd(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), query, odd_dir)
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
-def test_matches_reference_sql_medium(spark, sf_medium, job, query):
+def test_matches_checking_sql_medium(spark, sf_medium, job, query):
     assert_same_rows(job(spark, sf_medium), query, sf_medium)

@@ -1,4 +1,4 @@
-"""Identity clusters against a plain union-find; file checks against reference SQL."""
+"""Identity clusters against a plain union-find; file checks against checking SQL."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ LINEUP_A = "1;4;3;1;{t};;2;3;4;1;5;6;2;3;1;4;5;6;"
 LINEUP_B = "1;3;3;1;{t};;3;4;1;5;6;2;2;3;1;4;5;6;"
 LINEUP_C = "1;3;2;1;{t};;3;4;1;9;6;2;3;1;4;5;6;2;"
 
-HEADER = """[3DATAVOLLEYSCOUT]
+HEADER = """[3VOLLEYSCOUT]
 FILEFORMAT: 2.0
 [3MATCH]
 03/14/2024;18.00.00;2023/2024;;;;;9001;;1;;Z;

@@ -1,4 +1,4 @@
-"""Live-feed jobs against their reference SQL, on the small tables and on the odd copy."""
+"""Live-feed jobs against their checking SQL, on the small tables and on the odd copy."""
 
 from __future__ import annotations
 
@@ -26,10 +26,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_small(spark, sf_small, job, sql):
+def test_matches_checking_sql_small(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sql, sf_small)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_odd(spark, odd_dir, job, sql):
+def test_matches_checking_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -12,7 +12,7 @@ from rallylytics.operators.trend import loess, penalized_spline
 from rallylytics.plans import live, live_sql
 
 
-def loess_reference(xs, ys, span=0.75, size=80):
+def loess_direct(xs, ys, span=0.75, size=80):
     xs, ys = np.asarray(xs, float), np.asarray(ys, float)
     n = len(xs)
     q = math.floor(span * n)
@@ -43,7 +43,7 @@ def test_loess_matches_numpy_on_uneven_points(spark):
                            (9, 1), (9, 3), (9, 5), (10, 3), (10, 4), (10, 5), (10, 6), (11, 3),
                            (12, 5), (13, 4), (14, 5), (16, 9), (20, 9), (23, 14)]
     got = loess(_points(spark, rows), "x", "y").collect()
-    expected = loess_reference([r[0] for r in rows], [r[1] for r in rows])
+    expected = loess_direct([r[0] for r in rows], [r[1] for r in rows])
     assert len(got) == 80
     for row, (i, x0, h, fitted) in zip(got, expected):
         assert row["grid_index"] == i
@@ -68,7 +68,7 @@ def test_loess_with_too_few_points_gives_nulls(spark):
 
 def test_serve_trend_job_matches_numpy(spark, odd_dir):
     points = duckdb_frame(live_sql.SERVE_POINTS_SQL, odd_dir)
-    expected = loess_reference(points["serve_attempts"], points["serve_break_points"])
+    expected = loess_direct(points["serve_attempts"], points["serve_break_points"])
     got = live.serve_trend_job(spark, odd_dir).collect()
     for row, (i, x0, h, fitted) in zip(got, expected):
         assert row["grid_index"] == i and row["x"] == pytest.approx(x0)

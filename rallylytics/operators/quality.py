@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylytics.functions.codes import record_kind, touch_columns
+from rallylytics.session import cut_lineage
 from rallylytics.sources import scout_text as st
 
 FINDING_COLUMNS = ("source_file", "line_no", "problem")
@@ -18,17 +19,20 @@ def content_copies(scout_files: DataFrame) -> DataFrame:
     """``source_file, modified_at, copies, kept`` for every non-empty file, by identical content.
 
     Content is identified by its SHA-256 digest and length, so no step moves the
-    file text. Copies are counted by an aggregation, combined map-side, so content
-    uploaded very many times costs one partial row per task; the counts are
-    joined back by content key, where adaptive execution splits a hot key.
-    ``kept`` marks one file per content: the earliest upload, ties to the
-    smallest name.
+    file text: the text is read once, and the narrow digest table is checkpointed
+    to the shared folder for the two uses below. Copies are counted by an
+    aggregation, combined map-side, so content uploaded very many times costs
+    one partial row per task; the counts are joined back by content key, where
+    adaptive execution splits a hot key. ``kept`` marks one file per content:
+    the earliest upload, ties to the smallest name.
     """
-    files = scout_files.where(F.col("value") != "").select(
-        "source_file",
-        "modified_at",
-        F.sha2(F.col("value"), 256).alias("_digest"),
-        F.length("value").alias("_length"),
+    files = cut_lineage(
+        scout_files.where(F.col("value") != "").select(
+            "source_file",
+            "modified_at",
+            F.sha2(F.col("value"), 256).alias("_digest"),
+            F.length("value").alias("_length"),
+        )
     )
     groups = files.groupBy("_digest", "_length").agg(
         F.count(F.lit(1)).alias("copies"),

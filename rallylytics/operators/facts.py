@@ -48,12 +48,20 @@ def _either(own: Column, if_own: Column, if_other: Column) -> Column:
     return F.when(own, if_own).when(~own, if_other)
 
 
-def crunch_zone(score_diff: Column, home_score: Column, visiting_score: Column) -> Column:
+def crunch_zone(
+    score_diff: Column, home_score: Column, visiting_score: Column, rule: str = "literal"
+) -> Column:
     """Late-set pressure flag.
 
+    ``literal`` (the analysts' rule): ``(score_diff <= 3 AND home > 21) OR visiting > 21``;
     AND binds before OR, so any visiting score above 21 counts, whatever the margin.
+    ``symmetric``: within three points either way and either side above 21.
     """
-    return ((score_diff <= 3) & (home_score > 21)) | (visiting_score > 21)
+    if rule == "literal":
+        return ((score_diff <= 3) & (home_score > 21)) | (visiting_score > 21)
+    if rule == "symmetric":
+        return (F.abs(score_diff) <= 3) & ((home_score > 21) | (visiting_score > 21))
+    raise ValueError(f"unknown crunch rule: {rule}")
 
 
 def derive_facts(
@@ -61,12 +69,14 @@ def derive_facts(
     aliases: DataFrame | None,
     log_key: str = "match_id",
     leading: tuple[str, ...] = (),
+    crunch_rule: str = "literal",
 ) -> DataFrame:
     """Turn a play table into fact rows.
 
     ``log_key`` names the column that identifies one ordered log (``match_id`` for
     the live feed, ``source_file`` for archived files); windows are partitioned by
     it. ``leading`` columns are carried in front of the fact columns.
+    ``crunch_rule`` chooses the late-set flag (see ``crunch_zone``).
     """
     by_line = Window.partitionBy(log_key).orderBy("line_no")
     skill = F.when(F.col("point"), F.lit("Point")).otherwise(F.col("skill"))
@@ -106,6 +116,6 @@ def derive_facts(
         )
     )
     derived = derived.withColumn(
-        "crunch_zone", crunch_zone(F.col("score_diff"), home_score, visiting_score)
+        "crunch_zone", crunch_zone(F.col("score_diff"), home_score, visiting_score, crunch_rule)
     )
     return derived.select(*leading, *FACT_COLUMNS)

@@ -38,10 +38,13 @@ def file_texts(scout_files: DataFrame) -> DataFrame:
     aggregation, the context join and the rally windows downstream all run in
     this partitioning without another shuffle, and a table stored in a few large
     row groups still spreads over all cores. Parsing costs CPU rather than bytes,
-    so the partition count is the session's ``spark.sql.shuffle.partitions``
-    (fixed, so adaptive execution does not merge the parse into a few tasks).
+    so the partition count is fixed (adaptive execution would merge the parse
+    into a few tasks): the session's ``spark.sql.shuffle.partitions``, or the
+    number of files when there are fewer (a small micro-batch). Parquet answers
+    that count from file footers without reading the text.
     """
-    partitions = int(scout_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(scout_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(configured, scout_files.select("source_file").count()))
     text = F.regexp_replace(F.col("value"), "^\ufeff", "")
     text = F.regexp_replace(text, "\r?\n\\z", "")
     return (

@@ -34,10 +34,28 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[st
     return path
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All rows written under ``root`` with their ``batch_id``; None before the first batch."""
+def append_bucketed(df: DataFrame, root: str, batch_id: int, bucket: str) -> None:
+    """Append one micro-batch's rows as ``<root>/bucket=<b>/batch_id=<k>/attempt=<id>``.
+
+    Bucket-first folders let a later batch list and read only the buckets it needs.
+    Append mode only adds new folders; nothing is replaced.
+    """
+    attempt = f"a{uuid.uuid4().hex}"
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(bucket, "batch_id", "attempt")
+        .parquet(root)
+    )
+
+
+def read_batches(spark: SparkSession, root: str, subfolders: list[str] | None = None) -> DataFrame | None:
+    """Rows written under ``root`` (only ``subfolders`` of it, if given) with their
+    ``batch_id``; None before the first batch."""
+    paths = [f"{root}/{sub}" for sub in subfolders] if subfolders is not None else [root]
     try:
-        return spark.read.option("basePath", root).parquet(root)
+        return spark.read.option("basePath", root).parquet(*paths)
     except AnalysisException:
         return None
 

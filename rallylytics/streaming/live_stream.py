@@ -30,6 +30,7 @@ from rallylytics.operators.current_log import current_log
 from rallylytics.operators.facts import derive_facts
 from rallylytics.streaming.batches import (
     append_batch,
+    append_bucketed,
     latest_per_key,
     match_bucket,
     read_batches,
@@ -95,16 +96,15 @@ class LiveLogUpserts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         messages = batch.dropDuplicates(["record_id"]).withColumn("bucket", match_bucket(F.col("match_id")))
-        written = append_batch(messages, self.log_dir, batch_id, ("bucket",))
-        stored = spark.read.parquet(written)
-        touched = stored.select("match_id", "bucket").distinct()
-        append_batch(touched.select("match_id"), self.touched_dir, batch_id)
+        touched = append_batch(messages.select("match_id", "bucket").distinct(), self.touched_dir, batch_id)
+        touched = spark.read.parquet(touched)
         buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
+        append_bucketed(messages, self.log_dir, batch_id, "bucket")
         log = (
-            read_batches(spark, self.log_dir)
-            .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+            read_batches(spark, self.log_dir, [f"bucket={b}" for b in sorted(buckets)])
+            .where(F.col("batch_id") <= batch_id)
             .join(touched.select("match_id"), "match_id", "left_semi")
             .drop("batch_id", "attempt", "bucket")
         )
@@ -117,7 +117,9 @@ class LiveLogUpserts:
         touched = read_batches(spark, self.touched_dir)
         if rows is None or touched is None:
             return None
-        return latest_per_key(rows, touched.drop("attempt"), ["match_id"], list(view.unique))
+        return latest_per_key(
+            rows, touched.select("match_id", "batch_id"), ["match_id"], list(view.unique)
+        )
 
 
 def run_until_caught_up(source: DataFrame, handler: LiveLogUpserts, checkpoint_dir: str) -> None:

@@ -99,7 +99,9 @@ def build_archive_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_scout_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every archived file into facts and store them partitioned by match year."""
-    return write_table(build_archive_facts(spark, tables_dir), "archive_facts", ("match_year",))
+    return write_table(
+        build_archive_facts(spark, tables_dir), "archive_facts", ("match_year",), ("team", "source_file")
+    )
 
 
 def archive_attack_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

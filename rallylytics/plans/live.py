@@ -57,10 +57,21 @@ def default_selection(spark: SparkSession, tables_dir: str, team: str = DEFAULT_
     return select_facts(build_live_facts(spark, tables_dir, [team]), [team])
 
 
-def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the output root and read it back."""
+def write_table(
+    df: DataFrame,
+    name: str,
+    partition_by: tuple[str, ...] = (),
+    sort_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the output root and read it back.
+
+    ``sort_by`` orders rows within each written file, so Parquet row-group
+    statistics let readers that filter on those columns skip most of a file.
+    """
     spark = df.sparkSession
     path = fresh_path(output_root(spark), name)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -75,7 +86,7 @@ def current_play_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the live fact table and store it."""
-    return write_table(build_live_facts(spark, tables_dir), "live_facts")
+    return write_table(build_live_facts(spark, tables_dir), "live_facts", sort_by=("team", "match_id"))
 
 
 def attack_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,3 @@ def as_percent(value: Column, places: int = 2) -> Column:
     """Format a rate as a percentage string (``0.4567`` -> ``45.67%``); null stays null."""
     return F.when(value.isNotNull(), F.format_string(f"%.{places}f%%", value * 100))
 
-
-def grade_is(grade: Column, *symbols: str) -> Column:
-    return grade.isin(*symbols) if len(symbols) > 1 else grade == symbols[0]

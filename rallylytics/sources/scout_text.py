@@ -302,15 +302,6 @@ def _context_fields() -> list[Column]:
     ]
 
 
-def file_context(lines_df: DataFrame) -> DataFrame:
-    """One row per file with what its play records refer to: match identity, both teams and
-    the roster entries ``(side, player_number, player_name)``."""
-    rows = lines_df.withColumn("fields", fields(F.col("line")))
-    aggregates = _context_columns(F.col("section"), F.col("fields"))
-    per_file = rows.groupBy("source_file").agg(*[c.alias(n) for n, c in aggregates.items()])
-    return per_file.select("source_file", *_context_fields(), "roster", "setter_calls", "has_scout")
-
-
 def with_file_context(lines_df: DataFrame) -> DataFrame:
     """Every line with its file's match identity, teams and roster attached.
 

@@ -178,6 +178,14 @@ def filter_report(
     return report
 
 
+def order_report(report: DataFrame, column: str | None = None, descending: bool = False) -> DataFrame:
+    """Players ordered by ``column`` (by name when not given), the ``Total`` row last."""
+    is_total = (F.col("player") == TOTAL).cast("int")
+    key = F.col(column or "player")
+    key = key.desc_nulls_last() if descending else key.asc_nulls_last()
+    return report.orderBy(is_total, key, F.col("player"))
+
+
 def for_display(report: DataFrame) -> DataFrame:
     """Show rates as percentages and rename columns to their headings."""
     for column in PERCENT_COLUMNS:

@@ -104,6 +104,12 @@ def ingest_scout_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_archive_facts(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """Stored archive facts; with ``years``, only those match-year folders are read."""
+    facts = spark.read.parquet(path)
+    return facts.where(F.col("match_year").isin(years)) if years else facts
+
+
 def archive_attack_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default team's attack report computed from the archived files."""
     return attack_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))

@@ -73,3 +73,26 @@ def test_filter_report_and_display(spark):
     shown = for_display(report).first()
     assert shown["Player"] == "Hanna Ek" and shown["Kill %"] == "50.00%" and shown["FBSO Kill %"] is None
     assert shown["Attack Eff"] == 0.3
+
+
+def test_order_report_keeps_total_last(spark):
+    from rallylytics.operators.reports import order_report
+
+    report = spark.createDataFrame(
+        [("Total", 9), ("Bea", 5), ("Al", 1), ("Cy", 3)], "player string, attack_attempts long"
+    )
+    by_name = [r["player"] for r in order_report(report).collect()]
+    by_count = [r["player"] for r in order_report(report, "attack_attempts", descending=True).collect()]
+    assert by_name == ["Al", "Bea", "Cy", "Total"]
+    assert by_count == ["Bea", "Cy", "Al", "Total"]
+
+
+def test_stored_archive_facts_read_by_year(spark, odd_dir):
+    from rallylytics.plans import archive
+
+    stored = archive.ingest_scout_files_job(spark, odd_dir)
+    years = sorted({r["match_year"] for r in stored.select("match_year").distinct().collect()})
+    path = stored.inputFiles()[0].split("/match_year=")[0]
+    one_year = archive.read_archive_facts(spark, path, years[:1])
+    assert one_year.count() == stored.where(F.col("match_year") == years[0]).count()
+    assert "PartitionFilters: [isnotnull(match_year" in one_year._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylytics.operators import feed, match_flow, team_stats
-from rallylytics.plans.live import build_current_log, build_live_facts, write_table
+from rallylytics.plans.live import build_current_log, build_live_facts
+from rallylytics.plans.storage import write_table
 from rallylytics.sources import tables
 
 

@@ -17,7 +17,8 @@ from rallylytics.operators.quality import duplicate_files, validate_scout_files
 from rallylytics.operators.rally import with_rally_ids
 from rallylytics.operators.reports import attack_report, reception_report, serve_report
 from rallylytics.operators.selection import select_facts
-from rallylytics.plans.live import DEFAULT_TEAM, write_table
+from rallylytics.plans.live import DEFAULT_TEAM
+from rallylytics.plans.storage import write_table
 from rallylytics.sources import scout_text as st
 from rallylytics.sources import tables
 

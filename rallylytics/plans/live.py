@@ -20,14 +20,14 @@ from rallylytics.operators.reports import (
     serve_points,
     serve_report,
 )
-from rallylytics.operators.trend import loess, penalized_spline
 from rallylytics.operators.selection import (
     opponent_facet,
     rotation_facet,
     select_facts,
     team_facet,
 )
-from rallylytics.session import fresh_path, output_root
+from rallylytics.operators.trend import loess, penalized_spline
+from rallylytics.plans.storage import write_table
 from rallylytics.sources import tables
 
 # The team the dashboards open on.
@@ -57,28 +57,6 @@ def default_selection(spark: SparkSession, tables_dir: str, team: str = DEFAULT_
     return select_facts(build_live_facts(spark, tables_dir, [team]), [team])
 
 
-def write_table(
-    df: DataFrame,
-    name: str,
-    partition_by: tuple[str, ...] = (),
-    sort_by: tuple[str, ...] = (),
-) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the output root and read it back.
-
-    ``sort_by`` orders rows within each written file, so Parquet row-group
-    statistics let readers that filter on those columns skip most of a file.
-    """
-    spark = df.sparkSession
-    path = fresh_path(output_root(spark), name)
-    if sort_by:
-        df = df.sortWithinPartitions(*partition_by, *sort_by)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
-
-
 def current_play_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed (resends dropped, corrections applied) and store the current log."""
     return write_table(build_current_log(spark, tables_dir), "current_play_log")

@@ -281,3 +281,100 @@ findings AS (
 )
 SELECT * FROM findings
 """
+
+# Archive play table (teams, raw player names, rally context), then the fact table.
+_ARCHIVE_PLAYS = r""",
+team_rows AS (
+    SELECT source_file, f, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS k
+    FROM data_rows WHERE section = '[3TEAMS]'
+),
+file_context AS (
+    SELECT i.source_file,
+        NULLIF(m.m[8], '') AS match_id,
+        try_strptime(m.m[1], '%m/%d/%Y')::DATE AS match_date,
+        NULLIF(h.f[1], '') AS home_team_id, NULLIF(h.f[2], '') AS home_team,
+        NULLIF(v.f[1], '') AS visiting_team_id, NULLIF(v.f[2], '') AS visiting_team
+    FROM (SELECT DISTINCT source_file FROM lines) i
+    LEFT JOIN (SELECT source_file, arg_min(f, line_no) AS m FROM data_rows
+               WHERE section = '[3MATCH]' GROUP BY source_file) m ON i.source_file = m.source_file
+    LEFT JOIN team_rows h ON i.source_file = h.source_file AND h.k = 1
+    LEFT JOIN team_rows v ON i.source_file = v.source_file AND v.k = 2
+),
+roster_names AS (
+    SELECT source_file,
+        CASE WHEN section = '[3PLAYERS-H]' THEN 'home' ELSE 'visiting' END AS side,
+        TRY_CAST(NULLIF(f[2], '') AS INTEGER) AS player_number,
+        first(f[11] || ' ' || f[10] ORDER BY line_no) AS raw_name
+    FROM data_rows WHERE section IN ('[3PLAYERS-H]', '[3PLAYERS-V]')
+    GROUP BY ALL
+),
+plays AS (
+    SELECT r.source_file, r.line_no, r.rally_id, r.set_number,
+        r.home_setter_position, r.visiting_setter_position,
+        c.match_id, c.match_date, c.home_team_id, c.home_team, c.visiting_team_id, c.visiting_team,
+        CASE substr(r.code, 1, 1) WHEN '*' THEN c.home_team WHEN 'a' THEN c.visiting_team END AS team,
+        CASE substr(r.code, 1, 1) WHEN '*' THEN c.home_team_id WHEN 'a' THEN c.visiting_team_id END AS team_id,
+        r.kind = 'point' AS point,
+        t.skill, t.evaluation_code, t.attack_code, t.set_code, t.skill_subtype, t.num_players_numeric,
+        CASE WHEN r.kind = 'touch' THEN n.raw_name END AS player_name,
+        CASE WHEN r.kind = 'point'
+             THEN TRY_CAST(regexp_extract(r.code, '^[*a]p(\d+):(\d+)', 1) AS INTEGER) END AS point_home,
+        CASE WHEN r.kind = 'point'
+             THEN TRY_CAST(regexp_extract(r.code, '^[*a]p(\d+):(\d+)', 2) AS INTEGER) END AS point_visiting
+    FROM rally_ids r
+    LEFT JOIN touches t ON r.source_file = t.source_file AND r.line_no = t.line_no
+    LEFT JOIN file_context c ON r.source_file = c.source_file
+    LEFT JOIN roster_names n
+      ON r.source_file = n.source_file AND t.side = n.side AND t.player_number = n.player_number
+),
+archive_plays AS (
+    SELECT *,
+        arg_min(CASE WHEN skill = 'Serve' THEN team END,
+                CASE WHEN skill = 'Serve' THEN line_no END) OVER rally AS serving_team,
+        max(CASE WHEN point THEN team END) OVER rally AS point_won_by,
+        max(point_home) OVER rally AS home_team_score,
+        max(point_visiting) OVER rally AS visiting_team_score
+    FROM plays
+    WINDOW rally AS (PARTITION BY source_file, rally_id)
+),
+"""
+
+
+def _archive_facts_cte() -> str:
+    from rallylytics.plans.live_sql import facts_ctes
+
+    return (
+        ARCHIVE_LINES_CTE + _RECORDS + _TOUCHES + _RALLY_IDS + _ARCHIVE_PLAYS
+        + facts_ctes("archive_plays", "source_file", "archive_fact_rows", "source_file, match_date,")
+        + """,
+archive_facts AS (
+    SELECT source_file, line_no, match_id, match_date, CAST(year(match_date) AS INTEGER) AS match_year,
+        * EXCLUDE (source_file, line_no, match_id, match_date)
+    FROM archive_fact_rows
+)
+"""
+    )
+
+
+ARCHIVE_FACTS_CTE = _archive_facts_cte()
+
+INGEST_SCOUT_FILES_SQL = ARCHIVE_FACTS_CTE + "SELECT * FROM archive_facts"
+
+
+def _over_archive(live_query: str) -> str:
+    from rallylytics.plans.live_sql import LIVE_FACTS_CTE
+
+    return ARCHIVE_FACTS_CTE + live_query[len(LIVE_FACTS_CTE):].replace("FROM live_facts", "FROM archive_facts")
+
+
+def _archive_reports() -> tuple[str, str, str]:
+    from rallylytics.plans import live_sql
+
+    return (
+        _over_archive(live_sql.ATTACK_REPORT_SQL),
+        _over_archive(live_sql.RECEPTION_REPORT_SQL),
+        _over_archive(live_sql.SERVE_REPORT_SQL),
+    )
+
+
+ARCHIVE_ATTACK_REPORT_SQL, ARCHIVE_RECEPTION_REPORT_SQL, ARCHIVE_SERVE_REPORT_SQL = _archive_reports()

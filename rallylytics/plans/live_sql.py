@@ -5,15 +5,14 @@ Each constant is a self-contained query over the raw tables (``play_log``,
 states what the job returns in plain SQL, independently of the Spark plan.
 """
 
-# The live fact table, as a chain of common table expressions ending in ``live_facts``.
-LIVE_FACTS_CTE = """
-WITH current_log AS (
-    SELECT * FROM play_log
-    QUALIFY row_number() OVER (
-        PARTITION BY match_id, line_no ORDER BY revision DESC, record_id DESC) = 1
-),
+def facts_ctes(source: str, log_key: str, output: str, leading: str = "") -> str:
+    """Common table expressions turning the ordered log ``source`` into fact rows ``output``.
+
+    ``log_key`` identifies one ordered log; ``leading`` lists extra columns put first.
+    """
+    return f"""
 marked AS (
-    SELECT *, CASE WHEN point THEN 'Point' ELSE skill END AS fact_skill FROM current_log
+    SELECT *, CASE WHEN point THEN 'Point' ELSE skill END AS fact_skill FROM {source}
 ),
 neighbours AS (
     SELECT *,
@@ -21,12 +20,12 @@ neighbours AS (
         CASE WHEN fact_skill = 'Attack' AND lag(fact_skill, 2) OVER w = 'Reception'
              THEN 'attack' END AS fbso
     FROM marked
-    WINDOW w AS (PARTITION BY match_id ORDER BY line_no)
+    WINDOW w AS (PARTITION BY {log_key} ORDER BY line_no)
 ),
 named AS (
     SELECT *,
         array_to_string(list_transform(
-            string_split(regexp_replace(trim(player_name), ' {2,}', ' ', 'g'), ' '),
+            string_split(regexp_replace(trim(player_name), ' {{2,}}', ' ', 'g'), ' '),
             lambda w: array_to_string(list_transform(string_split(w, '-'),
                  lambda p: upper(p[1]) || lower(p[2:])), '-')), ' ') AS norm_name
     FROM neighbours
@@ -42,8 +41,8 @@ sided AS (
         END AS score_diff_
     FROM named n LEFT JOIN player_aliases a ON n.norm_name = a.alias
 ),
-live_facts AS (
-    SELECT match_id, line_no, set_number, team, team_id, display_name AS player_name,
+{output} AS (
+    SELECT {leading} match_id, line_no, set_number, team, team_id, display_name AS player_name,
         fact_skill AS skill, evaluation_code AS grade, attack_code AS attack_combo,
         set_code AS set_call, skill_subtype AS details, num_players_numeric AS block,
         home_team_score, visiting_team_score, home_setter_position, visiting_setter_position,
@@ -65,6 +64,15 @@ live_facts AS (
 )
 """
 
+
+# The live fact table, as a chain of common table expressions ending in ``live_facts``.
+LIVE_FACTS_CTE = """
+WITH current_log AS (
+    SELECT * FROM play_log
+    QUALIFY row_number() OVER (
+        PARTITION BY match_id, line_no ORDER BY revision DESC, record_id DESC) = 1
+),""" + facts_ctes("current_log", "match_id", "live_facts")
+
 CURRENT_PLAY_LOG_SQL = """
 SELECT * FROM play_log
 QUALIFY row_number() OVER (PARTITION BY match_id, line_no ORDER BY revision DESC, record_id DESC) = 1

@@ -21,6 +21,10 @@ CASES = [
     (jobs.player_id_spellings_job, sql.PLAYER_ID_SPELLINGS_SQL),
     (jobs.archive_season_summary_job, sql.ARCHIVE_SEASON_SUMMARY_SQL),
     (jobs.duplicate_files_job, sql.DUPLICATE_FILES_SQL),
+    (jobs.ingest_scout_files_job, sql.INGEST_SCOUT_FILES_SQL),
+    (jobs.archive_attack_report_job, sql.ARCHIVE_ATTACK_REPORT_SQL),
+    (jobs.archive_reception_report_job, sql.ARCHIVE_RECEPTION_REPORT_SQL),
+    (jobs.archive_serve_report_job, sql.ARCHIVE_SERVE_REPORT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

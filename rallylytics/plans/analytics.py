@@ -59,6 +59,11 @@ def substitutions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_flow.substitutions(build_current_log(spark, tables_dir))
 
 
+def first_ball_by_reception_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-ball attack outcome per team by the grade of the reception before it."""
+    return match_flow.first_ball_by_reception_grade(build_current_log(spark, tables_dir))
+
+
 def late_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.late_records(tables.play_log(spark, tables_dir))
 

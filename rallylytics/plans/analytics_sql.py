@@ -354,3 +354,19 @@ SERVES_PER_PLAYER_MATCH_SQL = LIVE_FACTS_CTE + """
 SELECT team, match_id, player_name, count(*) AS serves
 FROM live_facts WHERE skill = 'Serve' AND player_name IS NOT NULL GROUP BY ALL
 """
+
+FIRST_BALL_BY_RECEPTION_GRADE_SQL = _CURRENT_LOG + """,
+marked AS (
+    SELECT team, skill, evaluation_code,
+        lag(skill, 2) OVER w AS skill_before, lag(evaluation_code, 2) OVER w AS reception_grade
+    FROM current_log
+    WINDOW w AS (PARTITION BY match_id ORDER BY line_no)
+),
+counts AS (
+    SELECT team, reception_grade, count(*) AS attacks,
+        count(*) FILTER (WHERE evaluation_code = '#') AS kills,
+        count(*) FILTER (WHERE evaluation_code IN ('=', '/')) AS errors
+    FROM marked WHERE skill = 'Attack' AND skill_before = 'Reception' GROUP BY ALL
+)
+SELECT *, kills / attacks AS kill_pct, (kills - errors) / attacks AS attack_eff FROM counts
+"""

@@ -39,6 +39,7 @@ CASES = [
     (jobs.player_season_totals_job, sql.PLAYER_SEASON_TOTALS_SQL),
     (jobs.match_box_scores_job, sql.MATCH_BOX_SCORES_SQL),
     (jobs.player_form_rolling_job, sql.PLAYER_FORM_ROLLING_SQL),
+    (jobs.first_ball_by_reception_grade_job, sql.FIRST_BALL_BY_RECEPTION_GRADE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

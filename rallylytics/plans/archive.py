@@ -8,6 +8,8 @@ tables of that parse, archive reports, and data checks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +96,20 @@ def player_identity_clusters_job(spark: SparkSession, tables_dir: str) -> DataFr
     return identity_clusters(st.rosters(archive_lines(spark, tables_dir)))
 
 
-def build_archive_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archive_facts(archive_lines(spark, tables_dir), tables.player_aliases(spark, tables_dir))
+def build_archive_facts(
+    spark: SparkSession, tables_dir: str, teams: list[str] | None = None
+) -> DataFrame:
+    """Archive facts; with ``teams``, only files that can involve those teams are parsed.
+
+    A file's teams are names written in its text, so a file whose text does not
+    contain a team's name cannot have that team; skipping such files before the
+    parse keeps every fact of the teams' matches and saves most of the work.
+    """
+    uploads = tables.scout_files(spark, tables_dir)
+    if teams:
+        mentions = [F.col("value").contains(team) for team in teams]
+        uploads = uploads.where(reduce(lambda a, b: a | b, mentions))
+    return archive_facts(st.lines(uploads), tables.player_aliases(spark, tables_dir))
 
 
 def ingest_scout_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,17 +127,23 @@ def read_archive_facts(spark: SparkSession, path: str, years: list[int] | None =
 
 def archive_attack_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default team's attack report computed from the archived files."""
-    return attack_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
+    return attack_report(
+        select_facts(build_archive_facts(spark, tables_dir, [DEFAULT_TEAM]), [DEFAULT_TEAM])
+    )
 
 
 def archive_reception_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default team's reception report computed from the archived files."""
-    return reception_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
+    return reception_report(
+        select_facts(build_archive_facts(spark, tables_dir, [DEFAULT_TEAM]), [DEFAULT_TEAM])
+    )
 
 
 def archive_serve_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default team's serve report computed from the archived files."""
-    return serve_report(select_facts(build_archive_facts(spark, tables_dir), [DEFAULT_TEAM]))
+    return serve_report(
+        select_facts(build_archive_facts(spark, tables_dir, [DEFAULT_TEAM]), [DEFAULT_TEAM])
+    )
 
 
 def archive_season_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

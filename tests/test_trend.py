@@ -93,3 +93,18 @@ def test_penalized_spline_tracks_a_noisy_curve(spark):
     got = penalized_spline(frame, "x", "y").collect()
     errors = [abs(r["fitted"] - np.sin(r["x"] / 4) * 5) for r in got]
     assert max(errors) < 0.6
+
+
+def test_smoothers_on_empty_input(spark):
+    empty = spark.createDataFrame([], "x long, y long")
+    assert loess(empty, "x", "y").count() == 0
+    assert penalized_spline(empty, "x", "y").count() == 0
+
+
+def test_smoothers_with_one_distinct_x(spark):
+    frame = _points(spark, [(5, 1), (5, 3), (5, 2), (5, 2)])
+    fitted = loess(frame, "x", "y").collect()
+    assert len(fitted) == 80 and all(r["fitted"] is None for r in fitted)
+    spline = penalized_spline(frame, "x", "y").collect()
+    assert len(spline) == 80
+    assert all(r["x"] == 5.0 and r["fitted"] == pytest.approx(2.0, abs=1e-3) for r in spline)

@@ -13,10 +13,11 @@ from rallylytics.operators.facts import FACT_COLUMNS
 from rallylytics.streaming.file_stream import ArchiveFileAppends, read_upload_stream
 from rallylytics.streaming.live_stream import (
     LiveLogUpserts,
+    ScoreboardUpserts,
     facts_view,
+    latest_points,
     read_feed_stream,
     run_until_caught_up,
-    scoreboard_view,
     team_kpi_view,
     team_kpis,
 )
@@ -40,11 +41,22 @@ def keep_live_facts_current(
 def keep_scoreboard_current(
     spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Maintain the latest score of every match from newly landed feed files."""
-    view = scoreboard_view()
-    handler = LiveLogUpserts(state_dir, [view])
-    run_until_caught_up(read_feed_stream(spark, landing_dir, files_per_batch), handler, checkpoint_dir)
-    return handler.current(spark, view).select(
+    """Maintain the latest score of every match from newly landed feed files.
+
+    A stateful streaming aggregation keeps the latest point record per match;
+    each micro-batch appends the matches it changed (update mode).
+    """
+    handler = ScoreboardUpserts(state_dir)
+    query = (
+        latest_points(read_feed_stream(spark, landing_dir, files_per_batch))
+        .writeStream.outputMode("update")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return handler.current(spark).select(
         "match_id", "last_line_no", "set_number", "home_team_score", "visiting_team_score", "point_won_by"
     )
 

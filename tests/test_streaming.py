@@ -77,6 +77,15 @@ def test_scoreboard_stream(spark, odd_dir, feed):
     assert_same_rows(streamed, LIVE_SCOREBOARD_SQL, odd_dir)
 
 
+def test_scoreboard_stream_ignores_order_and_copies(spark, odd_dir, feed):
+    streamed = _run_in_two_parts(
+        feed.unionByName(feed), "received_at", 4,
+        lambda landing, state, ckpt: jobs.keep_scoreboard_current(spark, landing, state, ckpt),
+        newest_first=True,
+    )
+    assert_same_rows(streamed, LIVE_SCOREBOARD_SQL, odd_dir)
+
+
 def test_team_kpi_stream(spark, odd_dir, feed):
     streamed = _run_in_two_parts(
         feed, "received_at", 6,

@@ -12,9 +12,6 @@ from rallylytics.functions.codes import record_kind, touch_columns
 from rallylytics.session import cut_lineage
 from rallylytics.sources import scout_text as st
 
-FINDING_COLUMNS = ("source_file", "line_no", "problem")
-
-
 def content_copies(scout_files: DataFrame) -> DataFrame:
     """``source_file, modified_at, copies, kept`` for every non-empty file, by identical content.
 

@@ -25,13 +25,13 @@ def _grade(*symbols: str, column: str = "grade") -> Column:
 def team_comparison(facts: DataFrame) -> DataFrame:
     """Break-point rate when serving and side-out rate when receiving, per team, over finished rallies."""
     points = facts.where(_skill("Point"))
+    def role(team: str, serving: bool, won: str) -> Column:
+        return F.struct(
+            F.col(team).alias("team"), F.lit(serving).alias("serving"), F.col(won).alias("won")
+        )
+
     roles = points.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("serving_team").alias("team"), F.lit(True).alias("serving"), F.col("bp").alias("won")),
-                F.struct(F.col("reception_team").alias("team"), F.lit(False).alias("serving"), F.col("so").alias("won")),
-            )
-        ).alias("r")
+        F.explode(F.array(role("serving_team", True, "bp"), role("reception_team", False, "so"))).alias("r")
     ).select("r.*")
     per_team = roles.where(F.col("team").isNotNull()).groupBy("team").agg(
         count_where(F.col("serving")).alias("serve_rallies"),
@@ -77,6 +77,27 @@ def set_distribution(log: DataFrame) -> DataFrame:
     return counts.withColumn("share", ratio(F.col("sets"), F.sum("sets").over(rotation)))
 
 
+def set_call_usage(log: DataFrame) -> DataFrame:
+    """Setter calls per team and own rotation, with each call's share of that rotation's sets.
+
+    Calls a file or feed never declared are counted like any other; sets with no
+    call form their own group.
+    """
+    own_rotation = F.when(
+        F.col("team_id") == F.col("home_team_id"), F.col("home_setter_position")
+    ).otherwise(F.col("visiting_setter_position"))
+    counts = (
+        log.where(_skill("Set"))
+        .groupBy("team", own_rotation.alias("team_rotation"), F.col("set_code").alias("set_call"))
+        .agg(
+            F.count(F.lit(1)).alias("sets"),
+            count_where(_grade("#", column="evaluation_code")).alias("excellent_sets"),
+        )
+    )
+    rotation = Window.partitionBy("team", "team_rotation")
+    return counts.withColumn("share", ratio(F.col("sets"), F.sum("sets").over(rotation)))
+
+
 def reception_by_rotation(facts: DataFrame) -> DataFrame:
     """Reception quality and side-out rate per team and own rotation."""
     counts = (

@@ -86,6 +86,11 @@ def set_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.set_distribution(build_current_log(spark, tables_dir))
 
 
+def set_call_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Setter calls per team and own rotation with their share of the sets."""
+    return team_stats.set_call_usage(build_current_log(spark, tables_dir))
+
+
 def team_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.team_comparison(build_live_facts(spark, tables_dir))
 

@@ -370,3 +370,15 @@ counts AS (
 )
 SELECT *, kills / attacks AS kill_pct, (kills - errors) / attacks AS attack_eff FROM counts
 """
+
+SET_CALL_USAGE_SQL = _CURRENT_LOG + """,
+counts AS (
+    SELECT team,
+        CASE WHEN team_id = home_team_id THEN home_setter_position
+             ELSE visiting_setter_position END AS team_rotation,
+        set_code AS set_call, count(*) AS sets,
+        count(*) FILTER (WHERE evaluation_code = '#') AS excellent_sets
+    FROM current_log WHERE skill = 'Set' GROUP BY ALL
+)
+SELECT *, sets / sum(sets) OVER (PARTITION BY team, team_rotation) AS share FROM counts
+"""

@@ -40,6 +40,7 @@ CASES = [
     (jobs.match_box_scores_job, sql.MATCH_BOX_SCORES_SQL),
     (jobs.player_form_rolling_job, sql.PLAYER_FORM_ROLLING_SQL),
     (jobs.first_ball_by_reception_grade_job, sql.FIRST_BALL_BY_RECEPTION_GRADE_SQL),
+    (jobs.set_call_usage_job, sql.SET_CALL_USAGE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylytics.functions.metrics import count_where, ratio
+from rallylytics.functions.names import display_name
+from rallylytics.operators.lookups import apply_aliases
 
 
 def _skill(name: str) -> Column:
@@ -63,6 +65,30 @@ def serve_zone_map(log: DataFrame) -> DataFrame:
     )
 
 
+def server_target_zones(log: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """Where each server aims: serves per team, server and end zone, with ace and error rates.
+
+    Server names are normalised and misspellings replaced as in the fact table.
+    """
+    serves = log.where(_skill("Serve") & F.col("player_name").isNotNull()).select(
+        "team", display_name(F.col("player_name")).alias("player_name"), "end_zone", "evaluation_code"
+    )
+    counts = (
+        apply_aliases(serves, aliases)
+        .groupBy("team", "player_name", "end_zone")
+        .agg(
+            F.count(F.lit(1)).alias("serves"),
+            count_where(_grade("#", column="evaluation_code")).alias("aces"),
+            count_where(_grade("=", column="evaluation_code")).alias("errors"),
+        )
+    )
+    return counts.select(
+        "*",
+        ratio(F.col("aces"), F.col("serves")).alias("ace_pct"),
+        ratio(F.col("errors"), F.col("serves")).alias("error_pct"),
+    )
+
+
 def set_distribution(log: DataFrame) -> DataFrame:
     """Sets to each target per team and own rotation, with the share of that rotation's sets."""
     own_rotation = F.when(

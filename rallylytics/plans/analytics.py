@@ -86,6 +86,13 @@ def set_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.set_distribution(build_current_log(spark, tables_dir))
 
 
+def server_target_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serves per team, server and end zone with ace and error rates."""
+    return team_stats.server_target_zones(
+        build_current_log(spark, tables_dir), tables.player_aliases(spark, tables_dir)
+    )
+
+
 def set_call_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Setter calls per team and own rotation with their share of the sets."""
     return team_stats.set_call_usage(build_current_log(spark, tables_dir))

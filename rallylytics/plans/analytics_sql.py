@@ -382,3 +382,22 @@ counts AS (
 )
 SELECT *, sets / sum(sets) OVER (PARTITION BY team, team_rotation) AS share FROM counts
 """
+
+SERVER_TARGET_ZONES_SQL = _CURRENT_LOG + """,
+serves AS (
+    SELECT team, end_zone, evaluation_code,
+        array_to_string(list_transform(
+            string_split(regexp_replace(trim(player_name), ' {2,}', ' ', 'g'), ' '),
+            lambda w: array_to_string(list_transform(string_split(w, '-'),
+                 lambda p: upper(p[1]) || lower(p[2:])), '-')), ' ') AS name
+    FROM current_log WHERE skill = 'Serve' AND player_name IS NOT NULL
+),
+counts AS (
+    SELECT team, coalesce(a.player_name, s.name) AS player_name, end_zone, count(*) AS serves,
+        count(*) FILTER (WHERE evaluation_code = '#') AS aces,
+        count(*) FILTER (WHERE evaluation_code = '=') AS errors
+    FROM serves s LEFT JOIN player_aliases a ON s.name = a.alias
+    GROUP BY ALL
+)
+SELECT *, aces / serves AS ace_pct, errors / serves AS error_pct FROM counts
+"""

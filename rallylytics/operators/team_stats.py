@@ -52,6 +52,38 @@ def team_comparison(facts: DataFrame) -> DataFrame:
     )
 
 
+def rotation_point_flow(facts: DataFrame) -> DataFrame:
+    """Points won and lost per team and own rotation over finished rallies.
+
+    Every point row is seen from both sides: the home team in the home setter's
+    rotation and the visiting team in the visiting setter's rotation, so a
+    rotation that keeps losing rallies stands out.
+    """
+    points = facts.where(_skill("Point"))
+
+    def side(team: str, rotation: str) -> Column:
+        return F.struct(
+            F.col(team).alias("team"),
+            F.col(rotation).alias("team_rotation"),
+            (F.col(team) == F.col("point_won_by")).alias("won"),
+        )
+
+    sides = points.select(
+        F.explode(
+            F.array(
+                side("home_team", "home_setter_position"),
+                side("visiting_team", "visiting_setter_position"),
+            )
+        ).alias("s")
+    ).select("s.*")
+    counts = sides.groupBy("team", "team_rotation").agg(
+        F.count(F.lit(1)).alias("rallies"),
+        count_where(F.col("won")).alias("points_won"),
+        count_where(~F.col("won")).alias("points_lost"),
+    )
+    return counts.withColumn("win_pct", ratio(F.col("points_won"), F.col("rallies")))
+
+
 def serve_zone_map(log: DataFrame) -> DataFrame:
     """Serves, aces and errors per team, start zone and end zone."""
     return (

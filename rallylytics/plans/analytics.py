@@ -93,6 +93,11 @@ def server_target_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rotation_point_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points won and lost per team and own rotation."""
+    return team_stats.rotation_point_flow(build_live_facts(spark, tables_dir))
+
+
 def set_call_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Setter calls per team and own rotation with their share of the sets."""
     return team_stats.set_call_usage(build_current_log(spark, tables_dir))

@@ -401,3 +401,19 @@ counts AS (
 )
 SELECT *, aces / serves AS ace_pct, errors / serves AS error_pct FROM counts
 """
+
+ROTATION_POINT_FLOW_SQL = LIVE_FACTS_CTE + """,
+sides AS (
+    SELECT home_team AS team, home_setter_position AS team_rotation, home_team = point_won_by AS won
+    FROM live_facts WHERE skill = 'Point'
+    UNION ALL
+    SELECT visiting_team, visiting_setter_position, visiting_team = point_won_by
+    FROM live_facts WHERE skill = 'Point'
+),
+counts AS (
+    SELECT team, team_rotation, count(*) AS rallies,
+        count(*) FILTER (WHERE won) AS points_won, count(*) FILTER (WHERE NOT won) AS points_lost
+    FROM sides GROUP BY ALL
+)
+SELECT *, points_won / rallies AS win_pct FROM counts
+"""

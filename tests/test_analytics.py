@@ -42,6 +42,7 @@ CASES = [
     (jobs.first_ball_by_reception_grade_job, sql.FIRST_BALL_BY_RECEPTION_GRADE_SQL),
     (jobs.set_call_usage_job, sql.SET_CALL_USAGE_SQL),
     (jobs.server_target_zones_job, sql.SERVER_TARGET_ZONES_SQL),
+    (jobs.rotation_point_flow_job, sql.ROTATION_POINT_FLOW_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

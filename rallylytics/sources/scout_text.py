@@ -45,12 +45,20 @@ def file_texts(scout_files: DataFrame) -> DataFrame:
     """
     configured = int(scout_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(configured, scout_files.select("source_file").count()))
-    text = F.regexp_replace(F.col("value"), "^\ufeff", "")
-    text = F.regexp_replace(text, "\r?\n\\z", "")
+    value = F.col("value")
+    without_bom = F.when(value.startswith("\ufeff"), value.substr(F.lit(2), F.length(value))).otherwise(value)
+    text = F.col("text")
+    without_end = (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), F.length(text) - 2))
+        .when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1))
+        .otherwise(text)
+    )
     return (
-        scout_files.select("source_file", "modified_at", text.alias("text"))
-        .where(F.col("text") != "")
+        scout_files.select("source_file", "modified_at", "value")
         .repartition(partitions, "source_file")
+        .select("source_file", "modified_at", without_bom.alias("text"))
+        .select("source_file", "modified_at", without_end.alias("text"))
+        .where(F.col("text") != "")
     )
 
 

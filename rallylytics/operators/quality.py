@@ -64,9 +64,9 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
     ``undeclared_setter_call``, ``unfinished_rally`` and ``duplicate_content``.
 
     The archive is parsed once: every line carries its file's context (roster,
-    declared setter calls, whether a play log exists) from a window over the
-    file, each line gets the list of its problems, and one explode turns the
-    lists into findings. Empty files and copies are found from the raw rows.
+    declared setter calls) from a window over the file, each line gets the list
+    of its problems, and one explode turns the lists into findings. Empty files,
+    files without a play log and copies are found from the raw rows.
     """
     blank = F.col("value").rlike(r"^\s*$")
     null_line = F.lit(None).cast("int")
@@ -76,6 +76,10 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
     duplicate = content_copies(scout_files).where((F.col("copies") > 1) & ~F.col("kept")).select(
         "source_file", null_line.alias("line_no"), F.lit("duplicate_content").alias("problem")
     )
+    has_play_log = F.col("value").rlike(r"(?m)^ *\[3SCOUT\] *\r?$")
+    no_scout = scout_files.where(~blank & ~has_play_log).select(
+        "source_file", null_line.alias("line_no"), F.lit("no_scout_section").alias("problem")
+    )
 
     lines_df = st.with_file_context(st.lines(scout_files.where(~blank)))
     in_scout = (F.col("section") == st.SCOUT) & (F.col("section_row") > 0) & (F.trim("line") != "")
@@ -110,7 +114,6 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
     )
     problems = F.array_compact(
         F.array(
-            F.when((F.col("line_no") == 1) & ~F.col("has_scout"), F.lit("no_scout_section")),
             F.when(F.col("_kind") == "other", F.lit("unknown_record")),
             F.when(is_touch & ~F.coalesce(rostered, F.lit(False)), F.lit("unknown_jersey")),
             F.when(undeclared, F.lit("undeclared_setter_call")),
@@ -118,9 +121,4 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
         )
     )
     found = marked.select("source_file", "line_no", F.explode(problems).alias("problem"))
-    found = found.select(
-        "source_file",
-        F.when(F.col("problem") != "no_scout_section", F.col("line_no")).alias("line_no"),
-        "problem",
-    )
-    return empty.unionByName(found).unionByName(duplicate)
+    return empty.unionByName(no_scout).unionByName(found).unionByName(duplicate)

@@ -96,3 +96,14 @@ def test_validation_flags_made_up_problems(spark):
     assert ("a.dvw", 4, "unfinished_rally") in found
     assert ("b.dvw", None, "duplicate_content") in found
     assert ("a.dvw", None, "duplicate_content") not in found
+
+
+def test_file_with_only_a_byte_order_mark_has_no_play_log(spark):
+    from rallylytics.operators.quality import validate_scout_files
+
+    # Made-up upload: nothing but a byte-order mark.
+    files = spark.createDataFrame(
+        [("bom.dvw", datetime(2024, 1, 1), "\ufeff")], "source_file string, modified_at timestamp, value string"
+    )
+    found = {(r["source_file"], r["line_no"], r["problem"]) for r in validate_scout_files(files).collect()}
+    assert found == {("bom.dvw", None, "no_scout_section")}

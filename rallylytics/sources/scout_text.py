@@ -289,7 +289,6 @@ def _context_columns(section: Column, parts: Column, window: Window | None = Non
     return {
         "_m": agg(F.min_by(F.when(is_match, parts), F.when(is_match, F.col("line_no")))),
         "setter_calls": agg(F.collect_set(F.when(is_setter_call, field(parts, 1)))),
-        "has_scout": F.coalesce(agg(F.max(section == SCOUT)), F.lit(False)),
         "_t": F.sort_array(
             agg(F.collect_list(F.when(is_team, F.struct(F.col("line_no"), parts.alias("fields")))))
         ),

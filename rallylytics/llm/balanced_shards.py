@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from rallylytics.llm.common import field, packed, stored, unpacked
 
 
-def sampled_splitters(rows: DataFrame, key: str, size: str, draw: str, samples: int, ranges: int) -> list:
-    """At most ``ranges - 1`` keys that cut the rows into ranges of about equal total size.
+def sampled_splitters(rows: DataFrame, samples: int, ranges: int) -> list[int]:
+    """At most ``ranges - 1`` values of ``key`` that cut the rows into ranges of about equal total ``size``.
 
-    Draws ``samples`` rows with a chance in proportion to their size: each row gets
-    the number -ln(u) / size, u uniform from the hash ``draw``, and the smallest win
-    (Efraimidis and Spirakis, 2006). A task sends its own winners only, so what
-    reaches the driver is bounded by ``samples``, whatever the size of the corpus.
+    Each row is drawn with a chance in proportion to its size, so that about ``samples``
+    keys come to the driver, whatever the size of the corpus. The hash ``draw`` decides, and
+    a task that runs again draws the same rows.
     """
-    uniform = (F.pmod(F.col(draw), F.lit(2**52)) + 1) / F.lit(float(2**52 + 1))
-    drawn = (rows.select(key, (-F.log(uniform) / F.col(size)).alias("luck"), draw)
-             .orderBy("luck", draw).limit(samples).collect())
-    keys = sorted(row[key] for row in drawn)
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    uniform = F.pmod(F.col("draw"), F.lit(2**52)) / F.lit(float(2**52))
+    keys = sorted(r["key"] for r in rows.where(uniform * total < F.col("size") * samples).select("key").collect())
     return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
 
 
@@ -51,29 +49,35 @@ def assign_shards(
     rows = packed(docs).select(
         "*", F.xxhash64(field(text_col)).alias("key"), F.xxhash64(field(id_col), field(text_col)).alias("draw"),
         (F.coalesce(F.octet_length(field(text_col)), F.lit(0)) + 1).cast("long").alias("size"))
-    splitters = sampled_splitters(rows, "key", "size", "draw", samples, shards * ranges_per_shard)
-    rows = rows.withColumn("range", range_of(F.col("key"), splitters))
-
-    totals = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
+    sizes = stored(rows.select("key", "draw", "size"), "document-sizes")
+    splitters = sampled_splitters(sizes, samples, shards * ranges_per_shard)
+    in_range = range_of(F.col("key"), splitters)
     everything = Window.partitionBy()
     fair = F.sum("bytes").over(everything) / (shards * ranges_per_shard)
-    pieces = totals.select("range", F.greatest(F.lit(1), F.ceil(F.col("bytes") / (2 * fair))).alias("pieces"))
-    rows = rows.join(F.broadcast(pieces), "range").withColumn("piece", F.pmod(F.xxhash64("draw"), F.col("pieces")))
+    pieces = stored(sizes.groupBy(in_range.alias("range")).agg(F.sum("size").alias("bytes")).select(
+        "range", F.greatest(F.lit(1), F.ceil(F.col("bytes") / (2 * fair))).alias("pieces")), "pieces-of-ranges")
 
     part = ["range", "piece"]
+
+    def divided(table: DataFrame) -> DataFrame:
+        return table.withColumn("range", in_range).join(F.broadcast(pieces), "range").withColumn(
+            "piece", F.pmod(F.xxhash64("draw"), F.col("pieces")))
+
     before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(
-        rows.groupBy(*part).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).select(
+        divided(sizes).groupBy(*part).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).select(
             *part, F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
             F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
-            F.sum("bytes").over(everything).alias("all_bytes")), "shard-ranges")
+            F.sum("bytes").over(everything).alias("all_bytes")), "range-starts")
     within = Window.partitionBy(*part).orderBy("key", "draw")
-    placed = rows.join(F.broadcast(starts), part).select(
-        "*", (F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-              + F.col("bytes_before")).alias("byte_at"),
-        (F.row_number().over(within) - 1 + F.col("rows_before")).alias("row_at"))
-    placed = placed.withColumn("shard", F.expr(f"int(byte_at * {shards} div all_bytes)"))
-    first = (placed.groupBy("shard", *part).agg(F.min("row_at").alias("first"))
-             .groupBy("shard").agg(F.min("first").alias("first")))
-    return unpacked(placed.join(F.broadcast(first), "shard"), {
+
+    def placed(table: DataFrame) -> DataFrame:
+        return divided(table).join(F.broadcast(starts), part).select(
+            "*", (F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+                  + F.col("bytes_before")).alias("byte_at"),
+            (F.row_number().over(within) - 1 + F.col("rows_before")).alias("row_at"),
+        ).withColumn("shard", F.expr(f"int(byte_at * {shards} div all_bytes)"))
+
+    first = placed(sizes).groupBy("shard").agg(F.min("row_at").alias("first"))
+    return unpacked(placed(rows).join(F.broadcast(first), "shard"), {
         "size": F.col("size"), "shard": F.col("shard"), "slot": F.col("row_at") - F.col("first")})

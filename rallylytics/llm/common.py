@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallylytics.session import fresh_path, shared_dir
 
-ROW = "__row"
+OWN = "input column "
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 16 * 1024 * 1024
 
@@ -34,17 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def packed(df: DataFrame) -> DataFrame:
-    """All columns of ``df`` in one struct, so that no name can clash with helper columns."""
-    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(ROW))
-
-
-def unpacked(df: DataFrame, results: dict[str, Column]) -> DataFrame:
-    """The columns of ``packed`` again with ``results`` added; a result replaces a column of its name."""
-    taken = {name.lower() for name in results}
-    own = [c for c in df.schema[ROW].dataType.names if c.lower() not in taken]
-    return df.select(*[F.col(ROW)[c].alias(c) for c in own], *[v.alias(k) for k, v in results.items()])
+    """``df`` with its columns renamed, so that none can clash with helper columns."""
+    return df.select(*[F.col(f"`{c}`").alias(f"{OWN}{c}") for c in df.columns])
 
 
 def field(name: str) -> Column:
     """A column of the input inside ``packed``."""
-    return F.col(ROW)[name]
+    return F.col(f"`{OWN}{name}`")
+
+
+def unpacked(df: DataFrame, results: dict[str, Column]) -> DataFrame:
+    """The columns of ``packed`` under their names again, and ``results``; a result replaces a column of its name."""
+    taken = {name.lower() for name in results}
+    own = [c.removeprefix(OWN) for c in df.columns if c.startswith(OWN)]
+    return df.select(*[field(c).alias(c) for c in own if c.lower() not in taken], *[v.alias(k) for k, v in results.items()])

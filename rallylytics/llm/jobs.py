@@ -99,9 +99,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal size in bytes."""
-    placed = balanced_shards.assign_shards(read(spark, folder, "documents").select("doc_id", "text"))
-    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
-                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = read(spark, folder, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return balanced_shards.assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

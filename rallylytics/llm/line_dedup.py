@@ -7,9 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylytics.llm.common import field, packed, unpacked
+from rallylytics.llm.common import field, packed, stored, unpacked
 
 BLANKS = " \t\n\x0b\x0c\r"
+#: A line that very many documents hold is looked up by so many tasks.
+SHARES = 32
 
 
 def line_key(line: Column) -> Column:
@@ -34,16 +36,18 @@ def drop_repeated_lines(
     rows = packed(docs).select("*", F.split(F.coalesce(field(text_col), F.lit("")), "\n", -1).alias("lines"))
     who = F.struct(field(id_col).alias("id"), F.xxhash64(field(text_col)).alias("text"))
     rows = rows.withColumn("who", F.xxhash64(who.cast("struct<id:string,text:bigint>")))
-    lines = (
+    lines = stored(
         rows.select("who", field(id_col).alias("id"), F.posexplode("lines").alias("at", "line"))
         .where(F.length("line") >= min_chars)
         .select("who", "id", "at", line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_chars)
-        .select("who", "id", "at", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(7), "key").alias("k2"))
+        .select("who", "id", "at", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(7), "key").alias("k2")),
+        "lines",
     )
     repeated = (lines.groupBy("k1", "k2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
-                .where(F.col("n") >= min_docs))
-    lost = (lines.join(repeated, ["k1", "k2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
+                .where(F.col("n") >= min_docs)
+                .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    lost = (lines.withColumn("share", F.pmod("who", F.lit(SHARES)).cast("int")).join(repeated, ["k1", "k2", "share"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
             .groupBy("who").agg(F.collect_set("at").alias("lost")))
     kept = rows.join(lost, "who", "left").withColumn(
         "stay", F.when(F.col("lost").isNotNull(),

@@ -141,8 +141,8 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) ->
     """
     spark = pieces.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = stored(packed(pieces).select(
-        "*", field(length_col).alias("length"), F.xxhash64(F.col("__row")).alias("hash")), "pieces").withColumn(
+    rows = packed(pieces)
+    rows = stored(rows.select("*", field(length_col).alias("length"), F.xxhash64(*map(field, pieces.columns)).alias("hash")), "pieces").withColumn(
         "part", F.pmod("hash", F.lit(groups)))
     sizes = stored(rows.groupBy("length", "part").count(), "piece-counts")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}

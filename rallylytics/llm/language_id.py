@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rallylytics.llm.common import bound_batches, field, packed, unpacked
 
 BUCKETS = 1 << 16
+AT_ONCE = 500_000
 UNKNOWN = "und"
 
 
@@ -41,22 +42,41 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return mixed.astype(np.int64), starts, np.logical_or.reduceat(known, starts)
 
 
+def portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """Whole texts, cut where they are long, with their numbers: about ``AT_ONCE`` characters at a time."""
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(1, len(text or "")), AT_ONCE):
+            owners.append(i)
+            parts.append((text or "")[at : at + AT_ONCE])
+            size += len(parts[-1])
+            if size >= AT_ONCE:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
 class LanguageModel:
-    """``languages`` and, for each bucket, their log-probabilities (the last row is for no 3-gram)."""
+    """``languages`` and, for each, their log-probabilities (the last is for no 3-gram)."""
 
     def __init__(self, languages: list[str], counts: np.ndarray, rows: np.ndarray, smoothing: float = 0.5):
         smoothed = counts + smoothing
-        table = np.log(smoothed / smoothed.sum(1, keepdims=True)).T
+        logs = np.log(smoothed / smoothed.sum(1, keepdims=True))
         self.languages = languages
-        self.table = np.vstack([table, np.zeros(len(languages))]).astype(np.float32)
+        self.columns = np.hstack([logs, np.zeros((len(languages), 1))]).astype(np.float32)
         self.prior = np.log(rows / rows.sum())
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
         if not texts or not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        buckets, starts, lettered = ngram_buckets([t or "" for t in texts])
-        logs = np.stack([np.add.reduceat(column[buckets], starts, dtype=np.float64) for column in self.table.T.copy()], 1)
+        logs, lettered = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
+        for owners, parts in portions(texts):
+            buckets, starts, known = ngram_buckets(parts)
+            sums = [np.add.reduceat(column[buckets], starts, dtype=np.float64) for column in self.columns]
+            np.add.at(logs, owners, np.stack(sums, 1))
+            np.logical_or.at(lettered, owners, known)
         logs += self.prior
         odds = np.exp(logs - logs.max(1, keepdims=True))
         best = logs.argmax(1)
@@ -84,7 +104,8 @@ def fit(labelled: DataFrame, text_col: str, lang_col: str, most_rows: int = 4000
         found = np.zeros((len(languages), BUCKETS + 1), np.int64)
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                found[languages.index(lang)] += np.bincount(ngram_buckets(list(texts))[0], minlength=BUCKETS + 1)
+                for _, parts in portions(list(texts)):
+                    found[languages.index(lang)] += np.bincount(ngram_buckets(parts)[0], minlength=BUCKETS + 1)
         row, bucket = np.nonzero(found[:, :BUCKETS])
         yield pd.DataFrame({"row": row, "bucket": bucket, "n": found[row, bucket]})
 

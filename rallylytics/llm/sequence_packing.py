@@ -2,50 +2,80 @@
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rallylytics.llm.common import bound_batches, field, packed, stored, unpacked
 
-#: White space before a space or the end: there a space does not simply open the next token.
-UNEVEN = re.compile(r"^ |\s[ ]|\s$")
-MOST_CACHED = 400_000
+#: How byte-level BPE parts a text before it merges bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MOST_CACHED = 500_000
+
+
+def merge_ranks(path: str) -> dict[bytes, int] | None:
+    """The byte strings of a byte-level BPE file by id, or None when its ids do not follow the order of merges."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    known = set(merged) | {model["vocab"][c] for c in byte_of}
+    return {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if i in known}
 
 
 class CachedTokenizer:
-    """Token ids of whole texts, asking the tokenizer only for chunks it has not seen.
+    """The ids that ``tokenizers`` gives for a byte-level BPE file, looked up chunk by chunk.
 
-    Byte-level BPE never joins the two sides of a single space between words, so a text
-    can be encoded chunk by chunk, each with the space before it, and most chunks
-    repeat. A text with white space in other places is encoded as a whole.
+    Such a tokenizer never joins the two sides of a single space between words, so a text
+    can be encoded in chunks, each with the space before it, and most chunks repeat.
+    New chunks are merged by ``tiktoken`` from the same file, which is several times
+    faster. Texts with white space before a space, or with a special token, are encoded
+    whole by ``tokenizers``, and so is every text when the file is of another kind.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = merge_ranks(path)
+        self.merge = ranks and tiktoken.Encoding("chunks", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.known: dict[str, bytes | None] = {}
 
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def _learn(self, chunks: list[str]) -> None:
         if len(self.known) > MOST_CACHED:
             self.known.clear()
-        split = [None if UNEVEN.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts if "\0" not in t]
-        whole = iter(split)
-        chunks = [None if "\0" in t else next(whole) for t in texts]
-        new = list(set(chain.from_iterable(c for c in chunks if c)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
-        for text, parts in zip(texts, chunks):
-            found = self._encode([text])[0] if parts is None else list(chain.from_iterable(map(self.known.__getitem__, parts)))
-            yield np.array(found, np.uint32)
+        for chunk in chunks:
+            if chunk not in self.known:
+                self.known[chunk] = None if chunk[-1:].isspace() else np.array(self.merge.encode_ordinary(chunk), "<u4").tobytes()
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a whole text, without special tokens added."""
+        if self.merge and "\0" not in text and not any(s in text for s in self.special):
+            chunks = text.replace(" ", "\0 ").split("\0")
+            try:
+                found = list(map(self.known.__getitem__, chunks))
+            except KeyError:
+                self._learn(chunks)
+                found = list(map(self.known.__getitem__, chunks))
+            if None not in found:
+                return np.frombuffer(b"".join(found), "<u4")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+
+@cache
+def tokenizer_of(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return CachedTokenizer(path)
 
 
 def cut(ids: np.ndarray, end_id: int, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -123,10 +153,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", e
     bound_batches(docs.sparkSession)
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = CachedTokenizer(tokenizer_path)
-        for texts in batches:
-            yield pd.Series([cut(ids, end_id, capacity) for ids in tokenizer.ids(["" if t is None else t for t in texts])], dtype=object)
+    def pieces(texts: pd.Series) -> pd.Series:
+        tokenizer = tokenizer_of(tokenizer_path)
+        return pd.Series([cut(tokenizer.ids(t or ""), end_id, capacity) for t in texts], dtype=object)
 
     rows = packed(docs).withColumn("part", F.explode(pieces(field(text_col))))
     return unpacked(rows, {name: F.col("part")[name] for name in ("piece", "start", "length", "ids_crc32")})

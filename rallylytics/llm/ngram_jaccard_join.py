@@ -198,10 +198,6 @@ def link_similar(
 
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def token_sets(ids: DataFrame) -> DataFrame:
-        """The sets of some documents. Their number grows with the corpus, so they are never broadcast."""
-        return plain.join(ids.hint("merge"), "id").select("id", tokens_of("text").alias("t"))
-
     described = stored(plain.select("id", describe("text").alias("d")).select("id", "d.*"), "sketches")
     sets = stored(described.where("n > 0 and id is not null").groupBy("same").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "sets")
@@ -216,15 +212,15 @@ def link_similar(
 
     tried = stored(_candidates(members, percent), "pairs")
     involved = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    tokens = stored(token_sets(involved), "tokens")
+    # The number of involved documents grows with the corpus, so their ids are never broadcast.
+    tokens = stored(plain.join(involved.hint("merge"), "id").select("id", tokens_of("text").alias("t")), "tokens")
     links = stored(_verified(tried.select("a", "b").distinct(), tokens, percent), "links")
     failed = tried.join(links, ["a", "b"], "left_anti").select("key").distinct()
     label = connected_components(links)
     open_groups = members.join(failed, "key").join(label.toDF("node", "label"), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
     more = stored(_candidates(open_groups, percent).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    involved = more.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    extra = _verified(more, stored(token_sets(involved), "tokens"), percent)
+    extra = _verified(more, tokens, percent)  # a set that may link with any other is in a tree, so its tokens are there
     label = connected_components(links.union(extra))
 
     named = (described.where("n > 0").select("id", "same").distinct().join(sets.select("same", "node"), "same")

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_frame
+from table_compare import assert_same_rows, duckdb_frame
 from rallylytics.plans import analytics as jobs
 from rallylytics.plans import analytics_sql as sql
 
@@ -54,7 +54,7 @@ def test_matches_checking_sql_odd(spark, odd_dir, job, query):
 
 @pytest.mark.parametrize("where", ["odd", "sf0.01"])
 def test_approx_players_within_five_percent(spark, where):
-    from conftest import data_root
+    from table_compare import data_root
 
     tables_dir = str(data_root() / where)
     got = {r["team"]: r["players"] for r in jobs.approx_players_per_team_job(spark, tables_dir).collect()}
@@ -66,7 +66,7 @@ def test_approx_players_within_five_percent(spark, where):
 
 @pytest.mark.parametrize("where", ["odd", "sf0.01"])
 def test_serve_quantiles_within_rank_tolerance(spark, where):
-    from conftest import data_root
+    from table_compare import data_root
 
     tables_dir = str(data_root() / where)
     got = {r["team"]: r for r in jobs.serve_count_quantiles_job(spark, tables_dir).collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_compare import assert_same_rows
 from rallylytics.plans import archive as jobs
 from rallylytics.plans import archive_sql as sql
 

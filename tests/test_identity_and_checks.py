@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import assert_same_rows
+from table_compare import assert_same_rows
 from rallylytics.functions.names import display_name
 from rallylytics.operators.identity import identity_clusters
 from rallylytics.plans import archive as jobs
@@ -37,7 +37,7 @@ def union_find_clusters(pairs):
 
 @pytest.mark.parametrize("where", ["odd", "sf0.01", "sf0.1"])
 def test_identity_clusters_match_union_find(spark, where):
-    from conftest import data_root
+    from table_compare import data_root
 
     rosters = st.rosters(st.lines(tables.scout_files(spark, str(data_root() / where))))
     pairs = [
@@ -65,7 +65,7 @@ def test_identity_clusters_follow_chains(spark):
 
 @pytest.mark.parametrize("where", ["odd", "sf0.1"])
 def test_validate_scout_files_matches_sql(spark, where):
-    from conftest import data_root
+    from table_compare import data_root
 
     tables_dir = str(data_root() / where)
     assert_same_rows(jobs.validate_scout_files_job(spark, tables_dir), sql.VALIDATE_SCOUT_FILES_SQL, tables_dir)

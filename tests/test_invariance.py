@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_compare import rows_of
 from rallylytics.__main__ import available_jobs
 from rallylytics.operators.archive import archive_facts
 from rallylytics.plans import live

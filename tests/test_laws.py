@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_compare import rows_of
 from rallylytics.functions.names import display_name
 from rallylytics.operators.current_log import current_log
 from rallylytics.operators.lookups import apply_aliases

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from table_compare import assert_same_rows, rows_of
 from rallylytics.operators.archive import archive_facts
 from rallylytics.plans import live
 from rallylytics.sources import scout_text as st

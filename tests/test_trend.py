@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import duckdb_frame
+from table_compare import duckdb_frame
 from rallylytics.operators.trend import loess, penalized_spline
 from rallylytics.plans import live, live_sql
 

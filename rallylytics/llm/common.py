@@ -9,7 +9,7 @@ from rallylytics.session import fresh_path, shared_dir
 
 OWN = "input column "
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -44,8 +44,7 @@ def tokenizer_path() -> str:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four fifths of the ids."""
     docs = read(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False)))
-    labels = read(spark, folder, "labels").select("doc_id", "quality").distinct()
-    model = quality_ranker.fit_table(docs.where("not held_out").join(labels, "doc_id"), "text", "quality")
+    model = quality_ranker.fit_table(docs, read(spark, folder, "labels").where(fold_of("doc_id", 5) != 0))
     scored = quality_ranker.score_quality(docs, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

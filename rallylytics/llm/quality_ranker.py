@@ -82,25 +82,29 @@ def fit(x: np.ndarray, good: np.ndarray, pairs: int = 100_000, decay: float = 10
     return model
 
 
-def fit_table(labelled: DataFrame, text_col: str, label_col: str, most_rows: int = 20_000) -> QualityModel:
-    """``fit`` on at most about ``most_rows`` rows of each label (1 good, 0 bad), drawn by a hash of the text.
-
-    Only their features, some eighty numbers a row, come to the driver.
+def fit_table(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+    most_rows: int = 20_000,
+) -> QualityModel:
+    """``fit`` on the documents of at most about ``most_rows`` labels of each kind (1 good, 0 bad).
+
+    The labels are drawn first, by a hash of the id, so their ids can be sent to where
+    the texts lie. Only features, some eighty numbers a row, come to the driver.
     """
-    bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("good")).where("good is not null")
+    bound_batches(docs.sparkSession)
+    rows = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")).dropna().distinct()
     sizes = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
     share = F.when(F.col("good"), min(1.0, most_rows / sizes.get(True, 1))).otherwise(min(1.0, most_rows / sizes.get(False, 1)))
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    drawn = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-             .select("good", measure("text").alias("x")).toPandas())
-    order = drawn["x"].map(tuple).argsort(kind="stable") if len(drawn) else []
-    drawn = drawn.iloc[order]
-    return fit(np.array(drawn["x"].tolist()), drawn["good"].to_numpy(bool))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = texts.join(F.broadcast(drawn), "id").select("good", measure("text").alias("x")).toPandas()
+    found = found.iloc[found["x"].map(tuple).argsort(kind="stable")] if len(found) else found
+    return fit(np.array(found["x"].tolist()), found["good"].to_numpy(bool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

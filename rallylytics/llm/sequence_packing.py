@@ -17,7 +17,7 @@ from rallylytics.llm.common import bound_batches, field, packed, stored, unpacke
 
 #: How byte-level BPE parts a text before it merges bytes.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_CACHED = 500_000
+MOST_CACHED = 200_000
 
 
 def merge_ranks(path: str) -> dict[bytes, int] | None:

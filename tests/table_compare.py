@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from pathlib import Path
 
 PROJECT_TABLES = ("scout_files", "play_log", "match_sheets", "player_aliases", "grade_labels")
 
 
+def data_root() -> Path:
+    """The folder that holds one folder of tables for each size."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duckdb_frame(sql: str, tables_dir: str):
     import duckdb
 

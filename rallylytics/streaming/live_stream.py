@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rallylytics.operators.current_log import current_log
 from rallylytics.operators.facts import derive_facts
+from rallylytics.session import cut_lineage
 from rallylytics.streaming.batches import (
     append_batch,
     append_bucketed,
@@ -97,8 +98,7 @@ class LiveLogUpserts:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         messages = batch.dropDuplicates(["record_id"]).withColumn("bucket", match_bucket(F.col("match_id")))
-        touched = append_batch(messages.select("match_id", "bucket").distinct(), self.touched_dir, batch_id)
-        touched = spark.read.parquet(touched)
+        touched = cut_lineage(messages.select("match_id", "bucket").distinct())
         buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
@@ -112,6 +112,8 @@ class LiveLogUpserts:
         merged = current_log(log)
         for view in self.views:
             append_batch(view.build(merged), self.view_dir(view), batch_id)
+        # Last, so that readers see a match's earlier rows until its new ones are complete.
+        append_batch(touched, self.touched_dir, batch_id)
 
     def current(self, spark: SparkSession, view: MatchView) -> DataFrame | None:
         rows = read_batches(spark, self.view_dir(view))

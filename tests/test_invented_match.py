@@ -51,9 +51,12 @@ K1;;Front quick;;0;0;0;0;;0;
 PLAYS = [
     ("*P01>LUp", "", LINEUP_A, 10), ("*z4>LUp", "", LINEUP_A, 10),
     ("aP01>LUp", "", LINEUP_A, 10), ("az3>LUp", "", LINEUP_A, 10),
-    ("a02SQ-~~~16C~~~00", "0470;-1-1;7950", LINEUP_A, 10), ("*02RQ#~~~16CM~~00B", "", LINEUP_A, 11),
-    ("*01ET#K1F~3B~~~00", "", LINEUP_A, 12), ("*03AT#X5~45BH2~00F", "", LINEUP_A, 13),
-    ("*p21:20", "", LINEUP_A, 13),
+    ("a01SM+~~~51B~~~00", "", LINEUP_A, 10), ("*03RM-~~~51BM~~00B", "", LINEUP_A, 12),
+    ("*02FO!~~~68C~~~00", "", LINEUP_A, 14), ("a02DO+~~~68C~~~00", "", LINEUP_A, 16),
+    ("a01EM+~~~~2B~~~00", "", LINEUP_A, 17), ("a03AM-X1~37DT1~00", "", LINEUP_A, 18),
+    ("*01DM#~~~37D~~~00", "", LINEUP_A, 19), ("*02EQ#K1C~3B~~~00", "", LINEUP_A, 20),
+    ("*03AQ#X1~39AS1~00F", "", LINEUP_A, 21),
+    ("*p21:20", "", LINEUP_A, 22),
     ("*P01", "", LINEUP_B, 30), ("*z3", "", LINEUP_B, 30),
     ("*03SQ#~~~15A~~~+1", "", LINEUP_B, 30), ("a03RQ=~~~15AL~~-1F", "", LINEUP_B, 31),
     ("*p22:20", "", LINEUP_B, 31),
@@ -102,8 +105,8 @@ def test_counts(spark, facts):
     files = spark.createDataFrame(
         [("m.dvw", datetime(2024, 3, 15), match_text())], "source_file string, modified_at timestamp, value string"
     )
-    assert st.play_records(st.lines(files)).count() == 41
-    assert facts.count() == 32
+    assert st.play_records(st.lines(files)).count() == 46
+    assert facts.count() == 37
     assert facts.where(F.col("skill") == "Point").count() == 8
 
 
@@ -111,19 +114,19 @@ def test_attack_report(facts):
     report = _rows(attack_report(select_facts(facts, ["Harbor"])))
     assert report == {
         "Anna Marin": (1, 0, 1.0, None, 1.0),
-        "Joy Okafor": (2, 2, 0.5, 0.5, 0.0),
+        "Joy Okafor": (2, 1, 0.5, 0.0, 0.0),
         "Mila De Vries": (1, 1, 1.0, 1.0, 1.0),
-        "Total": (4, 3, 0.75, 0.667, 0.5),
+        "Total": (4, 2, 0.75, 0.5, 0.5),
     }
 
 
 def test_reception_report(facts):
     report = _rows(reception_report(select_facts(facts, ["Harbor"])))
-    assert report["Mila De Vries"][:7] == (2, 0, 2, 0, 0, 0, 0)
-    assert report["Mila De Vries"][7] == pytest.approx(0.5)
-    assert report["Total"][:7] == (3, 0, 2, 1, 0, 0, 0)
+    assert report["Joy Okafor"] == (1, 0, 0, 0, 1, 0, 0, 1.0)
+    assert report["Mila De Vries"] == (1, 0, 1, 0, 0, 0, 0, 0.0)
+    assert report["Total"][:7] == (3, 0, 1, 1, 1, 0, 0)
     assert report["Total"][7] == pytest.approx(1 / 3)
-    assert set(report) == {"Mila De Vries", "Total"}
+    assert set(report) == {"Joy Okafor", "Mila De Vries", "Total"}
 
 
 def test_serve_report(facts):
@@ -151,7 +154,7 @@ def test_crunch_zone_by_rally(facts):
 
 def test_attack_set_calls(facts):
     calls = [r["atk_set_call"] for r in facts.where(F.col("skill") == "Attack").orderBy("line_no").collect()]
-    assert calls == ["K1", None, None, "K7", "K1"]
+    assert calls == [None, "K1", None, None, "K7", "K1"]
 
 
 @pytest.mark.parametrize("line_end,bom", [("\r\n", False), ("\n", True), ("\r\n", True)])
@@ -171,7 +174,7 @@ def test_copies_count_separately(spark, facts):
         "source_file string, modified_at timestamp, value string",
     )
     report = _rows(attack_report(select_facts(archive_facts(st.lines(files), None), ["Harbor"])))
-    assert report["Total"][:2] == (8, 6)
+    assert report["Total"][:2] == (8, 4)
 
 
 def test_unfinished_rally_has_no_outcome(spark):

@@ -17,12 +17,15 @@ from test_invented_match import match_text
 
 def test_files_in_a_folder_read_like_uploads(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    names = ["&2024-03-14 9001 HAR-SUM(VM).dvw", "&2024-03-15 9002 HAR-SUM.dvw"]
+    names = ["&2024-03-14 9001 HAR-SUM(VM).dvw", "&2024-03-15 9002 HAR+SUM 100%2B.dvw"]
     for name, line_end in zip(names, ["\n", "\r\n"]):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
             out.write(match_text(line_end))
     with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as out:
         out.write("not a match file\n")
+    os.mkdir(os.path.join(folder, "older"))
+    with open(os.path.join(folder, "older", names[0]), "w", encoding="utf-8") as out:
+        out.write(match_text())
     files = read_match_files(spark, folder)
     assert sorted(r["source_file"] for r in files.collect()) == sorted(names)
     uploads = spark.createDataFrame(
@@ -40,3 +43,10 @@ def test_symmetric_crunch_rule(spark):
     symmetric = [r[0] for r in frame.select(crunch_zone(F.col("d"), F.col("h"), F.col("v"), "symmetric")).collect()]
     assert literal == [True, True, False]
     assert symmetric == [False, True, False]
+
+
+def test_a_file_of_one_line_end_has_one_empty_line(spark):
+    files = spark.createDataFrame(
+        [("a", datetime(2024, 3, 15), "\n"), ("b", datetime(2024, 3, 15), "")], "source_file string, modified_at timestamp, value string"
+    )
+    assert [(r["source_file"], r["line"]) for r in st.lines(files).collect()] == [("a", "")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallylytics.functions.metrics import count_where
 from rallylytics.functions.names import display_name
-from rallylytics.operators.lookups import apply_aliases, broadcast_if_bounded
+from rallylytics.operators.lookups import apply_aliases
 
 LATE_AFTER_SECONDS = 3600
 
@@ -35,10 +35,8 @@ def normalized_player_names(play_log: DataFrame, aliases: DataFrame | None) -> D
 
 def labelled_touches(log: DataFrame, grade_labels: DataFrame) -> DataFrame:
     """Every touch of the current log with the wording of its grade for its skill."""
-    labels = broadcast_if_bounded(
-        grade_labels.select("skill", "evaluation_code", "evaluation").dropDuplicates(
-            ["skill", "evaluation_code"]
-        )
+    labels = grade_labels.select("skill", "evaluation_code", "evaluation").dropDuplicates(
+        ["skill", "evaluation_code"]
     )
     touches = log.where(F.col("skill").isNotNull()).select(
         "match_id", "line_no", "skill", "evaluation_code"

@@ -5,33 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup we ship to every executor. Alias and grade-label tables are a
-# few dozen rows; anything bigger than this goes through a shuffle join instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``lookup`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the lookup, never the fact side.
-    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle join.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
 
 def apply_aliases(df: DataFrame, aliases: DataFrame | None, column: str = "player_name") -> DataFrame:
     """Replace values of ``column`` that equal an ``alias`` by that alias's ``player_name``.
 
     ``aliases`` has unique ``alias`` values, so the left join never multiplies rows.
+    Spark broadcasts the lookup while its size allows.
     """
     if aliases is None:
         return df
-    lookup = broadcast_if_bounded(
-        aliases.select(F.col("alias").alias("_alias"), F.col("player_name").alias("_alias_target"))
-        .dropDuplicates(["_alias"])
-    )
+    lookup = aliases.select(
+        F.col("alias").alias("_alias"), F.col("player_name").alias("_alias_target")
+    ).dropDuplicates(["_alias"])
     joined = df.join(lookup, df[column] == lookup["_alias"], "left")
     return joined.withColumn(column, F.coalesce(F.col("_alias_target"), F.col(column))).drop(
         "_alias", "_alias_target"

@@ -5,54 +5,56 @@ Findings are rows, one per problem, ready to be written to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylytics.functions.codes import record_kind, touch_columns
 from rallylytics.session import cut_lineage
 from rallylytics.sources import scout_text as st
 
-def content_copies(scout_files: DataFrame) -> DataFrame:
-    """``source_file, modified_at, copies, kept`` for every non-empty file, by identical content.
 
-    Content is identified by its SHA-256 digest and length, so no step moves the
-    file text: the text is read once, and the narrow digest table is checkpointed
-    to the shared folder for the two uses below. Copies are counted by an
-    aggregation, combined map-side, so content uploaded very many times costs
-    one partial row per task; the counts are joined back by content key, where
-    adaptive execution splits a hot key. ``kept`` marks one file per content:
-    the earliest upload, ties to the smallest name.
+def file_digests(scout_files: DataFrame, **facts: Column) -> DataFrame:
+    """``source_file, modified_at``, a digest and length of the text, and ``facts`` about each file.
+
+    The text is read once for all of them. The narrow result is checkpointed in
+    the shared folder, so later steps never come back to the text.
     """
-    files = cut_lineage(
-        scout_files.where(F.col("value") != "").select(
+    return cut_lineage(
+        scout_files.select(
             "source_file",
             "modified_at",
             F.sha2(F.col("value"), 256).alias("_digest"),
             F.length("value").alias("_length"),
+            *[column.alias(name) for name, column in facts.items()],
         )
     )
+
+
+def content_copies(files: DataFrame) -> DataFrame:
+    """Add ``copies`` and ``kept`` to the rows of ``file_digests``, by identical content.
+
+    Content is identified by its SHA-256 digest and length. Copies are counted by an
+    aggregation, combined map-side, so content uploaded very many times costs
+    one partial row per task; the counts are joined back by content key, where
+    adaptive execution splits a hot key. ``kept`` marks one file per content:
+    the earliest upload, ties to the smallest name.
+    """
     groups = files.groupBy("_digest", "_length").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("modified_at", "source_file")).alias("_first"),
     )
-    return files.join(groups, ["_digest", "_length"]).select(
-        "source_file",
-        "modified_at",
-        "copies",
-        (F.col("_first.source_file") == F.col("source_file")).alias("kept"),
+    return files.join(groups, ["_digest", "_length"]).withColumn(
+        "kept", F.col("_first.source_file") == F.col("source_file")
     )
 
 
 def duplicate_files(scout_files: DataFrame) -> DataFrame:
-    """Files whose content was uploaded more than once, with the match number and the copy to keep.
-
-    The match number is read from each file's text in the same narrow scan.
-    """
-    numbers = scout_files.select(
-        "source_file", st.match_number(F.regexp_replace("value", "^\ufeff", "")).alias("match_number")
+    """Non-empty files whose content was uploaded more than once, with match number and copy to keep."""
+    files = file_digests(
+        scout_files.where(F.col("value") != ""),
+        match_number=st.match_number(F.regexp_replace("value", "^\ufeff", "")),
     )
-    copies = content_copies(scout_files).where(F.col("copies") > 1)
-    return copies.join(numbers, "source_file").select(
+    return content_copies(files).where(F.col("copies") > 1).select(
         "source_file", "match_number", F.col("copies").cast("bigint"), "kept"
     )
 
@@ -61,27 +63,26 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
     """One finding per problem of an archive file or record.
 
     Problems: ``empty``, ``no_scout_section``, ``unknown_record``, ``unknown_jersey``,
-    ``undeclared_setter_call``, ``unfinished_rally`` and ``duplicate_content``.
+    ``undeclared_setter_call``, ``unfinished_rally`` and ``duplicate_content`` (empty
+    files are copies of each other too).
 
-    The archive is parsed once: every line carries its file's context (roster,
-    declared setter calls) from a window over the file, each line gets the list
-    of its problems, and one explode turns the lists into findings. Empty files,
-    files without a play log and copies are found from the raw rows.
+    The text is read twice: once for what concerns whole files, and once for the
+    parse, where every line carries its file's context (roster, declared setter
+    calls) from a window over the file, each line gets the list of its problems,
+    and one explode turns the lists into findings.
     """
-    blank = F.col("value").rlike(r"^\s*$")
-    null_line = F.lit(None).cast("int")
-    empty = scout_files.where(blank).select(
-        "source_file", null_line.alias("line_no"), F.lit("empty").alias("problem")
-    )
-    duplicate = content_copies(scout_files).where((F.col("copies") > 1) & ~F.col("kept")).select(
-        "source_file", null_line.alias("line_no"), F.lit("duplicate_content").alias("problem")
-    )
     has_play_log = F.col("value").rlike(r"(?m)^ *\[3SCOUT\] *\r?$")
-    no_scout = scout_files.where(~blank & ~has_play_log).select(
-        "source_file", null_line.alias("line_no"), F.lit("no_scout_section").alias("problem")
+    files = file_digests(
+        scout_files,
+        problem=F.when(F.col("value").rlike(r"^\s*$"), "empty").when(~has_play_log, "no_scout_section"),
+    )
+    null_line = F.lit(None).cast("int").alias("line_no")
+    of_files = files.where(F.col("problem").isNotNull()).select("source_file", null_line, "problem")
+    duplicate = content_copies(files).where(~F.col("kept")).select(
+        "source_file", null_line, F.lit("duplicate_content").alias("problem")
     )
 
-    lines_df = st.with_file_context(st.lines(scout_files.where(~blank)))
+    lines_df = st.with_file_context(st.lines(st.by_file(scout_files)))
     in_scout = (F.col("section") == st.SCOUT) & (F.col("section_row") > 0) & (F.trim("line") != "")
     code = st.field(F.col("fields"), 1)
     decoded = touch_columns(code)
@@ -121,4 +122,4 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
         )
     )
     found = marked.select("source_file", "line_no", F.explode(problems).alias("problem"))
-    return empty.unionByName(no_scout).unionByName(found).unionByName(duplicate)
+    return of_files.unionByName(found).unionByName(duplicate)

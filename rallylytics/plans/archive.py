@@ -67,24 +67,24 @@ def file_rally_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attack combinations and setter calls of attacks and sets, described from the file's own lists."""
-    lines_df = archive_lines(spark, tables_dir)
-    touches = st.decode_touches(st.play_records(lines_df))
-    coded = touches.select(
+    uploads = st.by_file(tables.scout_files(spark, tables_dir))
+    records = st.play_records(st.with_file_context(st.lines(uploads)), carry=("listed_codes",))
+    coded = st.decode_touches(records, carry=("listed_codes",)).select(
         "source_file",
         "line_no",
         "skill",
         F.when(F.col("skill") == "Attack", F.col("attack_code"))
         .when(F.col("skill") == "Set", F.col("set_code"))
         .alias("code"),
-        F.when(F.col("skill") == "Attack", "attack").otherwise("setter").alias("kind"),
-    ).where(F.col("code").isNotNull())
-    dictionary = (
-        st.code_dictionaries(lines_df)
-        .groupBy("source_file", "kind", "code")
-        .agg(F.min_by("description", "line_no").alias("description"))
+        "listed_codes",
     )
-    return coded.join(dictionary, ["source_file", "kind", "code"], "left").select(
-        "source_file", "line_no", "skill", "code", "description"
+    kind = F.when(F.col("skill") == "Attack", "attack").otherwise("setter")
+    return coded.where(F.col("code").isNotNull()).select(
+        "source_file",
+        "line_no",
+        "skill",
+        "code",
+        st.code_description(F.col("listed_codes"), kind, F.col("code")).alias("description"),
     )
 
 
@@ -109,7 +109,7 @@ def build_archive_facts(
     if teams:
         mentions = [F.col("value").contains(team) for team in teams]
         uploads = uploads.where(reduce(lambda a, b: a | b, mentions))
-    return archive_facts(st.lines(uploads), tables.player_aliases(spark, tables_dir))
+    return archive_facts(st.lines(st.by_file(uploads)), tables.player_aliases(spark, tables_dir))
 
 
 def ingest_scout_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -276,7 +276,7 @@ findings AS (
     SELECT source_file, NULL, 'duplicate_content' FROM (
         SELECT source_file, row_number() OVER (
             PARTITION BY value ORDER BY modified_at, source_file) AS k
-        FROM scout_files WHERE value <> ''
+        FROM scout_files
     ) WHERE k > 1
 )
 SELECT * FROM findings

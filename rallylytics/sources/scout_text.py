@@ -2,8 +2,8 @@
 
 A match file is UTF-8 text in sections that start with a header line ``[3NAME]``;
 fields are ``;``-separated. Each file arrives as one row ``(source_file, value)``,
-so all lines of a file are produced inside one task by ``posexplode``: a file is
-at most a few hundred kilobytes, which bounds every per-file step.
+so all lines of a file are produced inside one task: a file is at most a few
+hundred kilobytes, which bounds every per-file step.
 
 Text rules: a leading byte-order mark is dropped, CRLF or LF ends a line, a final
 line end does not add an empty line, lines are numbered from 1, fields are trimmed
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from rallylytics.functions.codes import record_kind, touch_columns
 
-HEADER_PATTERN = r"^\[3[A-Za-z0-9-]+\]$"
+# The place before a header line, and the header that a section starts with.
+BEFORE_HEADER = r"(?dm)^(?= *\[3[A-Za-z0-9-]+\] *\r?$)"
+HEADER_AT_START = r"\A *(\[3[A-Za-z0-9-]+\]) *\r?(?:\n|\z)"
 
 MATCH = "[3MATCH]"
 TEAMS = "[3TEAMS]"
@@ -30,66 +32,73 @@ SETTER_CALLS = "[3SETTERCALL]"
 SCOUT = "[3SCOUT]"
 
 
-def file_texts(scout_files: DataFrame) -> DataFrame:
-    """``source_file, modified_at, text``: the text without byte-order mark or final line end.
+def by_file(scout_files: DataFrame) -> DataFrame:
+    """The uploads hash-partitioned by file name, before a parse that looks at whole files.
 
-    Empty files are dropped. Files are hash-partitioned by name here, once: the
-    file is the unit of work, so section tagging, the per-file context
-    aggregation, the context join and the rally windows downstream all run in
-    this partitioning without another shuffle, and a table stored in a few large
-    row groups still spreads over all cores. Parsing costs CPU rather than bytes,
-    so the partition count is fixed (adaptive execution would merge the parse
-    into a few tasks): the session's ``spark.sql.shuffle.partitions``, or the
-    number of files when there are fewer (a small micro-batch). Parquet answers
-    that count from file footers without reading the text.
+    Windows over a file's lines then run in this partitioning, so its text moves
+    once and its lines never do.
+    """
+    return scout_files.repartition("source_file")
+
+
+def sections(scout_files: DataFrame) -> DataFrame:
+    """One row per section of each file: ``source_file, section, first_line, body``.
+
+    ``body`` is the section's text from its header line on. Text before the first
+    header has a null ``section``. ``first_line`` is the number of the body's first
+    line in the file. Files without any text give no row.
     """
-    configured = int(scout_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(configured, scout_files.select("source_file").count()))
     value = F.col("value")
-    without_bom = F.when(value.startswith("\ufeff"), value.substr(F.lit(2), F.length(value))).otherwise(value)
-    text = F.col("text")
-    without_end = (
-        F.when(text.endswith("\r\n"), text.substr(F.lit(1), F.length(text) - 2))
-        .when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1))
-        .otherwise(text)
-    )
-    return (
-        scout_files.select("source_file", "modified_at", "value")
-        .repartition(partitions, "source_file")
-        .select("source_file", "modified_at", without_bom.alias("text"))
-        .where(F.col("text") != "")
-        .select("source_file", "modified_at", without_end.alias("text"))
+    text = F.when(value.startswith("\ufeff"), value.substr(F.lit(2), F.length(value))).otherwise(value)
+    start = F.struct(
+        F.lit(1).alias("next_line"),
+        F.array().cast("array<struct<section:string,first_line:int,body:string>>").alias("found"),
     )
 
+    def add(done: Column, body: Column) -> Column:
+        section = F.struct(
+            blank_as_null(F.regexp_extract(body, HEADER_AT_START, 1)).alias("section"),
+            done["next_line"].alias("first_line"),
+            body.alias("body"),
+        )
+        line_ends = F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit("")))
+        return F.struct(
+            (done["next_line"] + line_ends).alias("next_line"),
+            F.concat(done["found"], F.array(section)).alias("found"),
+        )
+
+    found = F.aggregate(F.split(text, BEFORE_HEADER, -1), start, add, lambda done: done["found"])
+    return scout_files.where(text != "").select("source_file", F.inline(found))
+
 
 def lines(scout_files: DataFrame) -> DataFrame:
     """One row per line: ``source_file, line_no, section, section_row, line``.
 
     ``section`` is the trimmed text of the nearest header line at or before the
     line (null before the first header); ``section_row`` counts lines after that
-    header (0 on the header itself). The files arrive hash-partitioned by name,
-    so the window that carries the header forward only sorts within a task.
+    header (0 on the header itself). Nothing is shuffled, and a filter on
+    ``section`` applies before the text is split: a job that reads rosters never
+    splits a play log.
     """
-    exploded = file_texts(scout_files).select(
-        "source_file", F.posexplode(F.split(F.col("text"), "\r?\n", -1)).alias("_pos", "line")
-    )
-    header = F.trim(F.col("line")).rlike(HEADER_PATTERN)
-    so_far = (
-        Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    numbered = exploded.select(
-        "source_file",
-        (F.col("_pos") + 1).alias("line_no"),
-        "line",
-        F.when(header, F.trim(F.col("line"))).alias("_header"),
-        F.when(header, F.col("_pos") + 1).alias("_header_line"),
+    body = F.col("body")
+    without_end = (
+        F.when(body.endswith("\r\n"), body.substr(F.lit(1), F.length(body) - 2))
+        .when(body.endswith("\n"), body.substr(F.lit(1), F.length(body) - 1))
+        .otherwise(body)
     )
-    return numbered.select(
-        "source_file",
-        "line_no",
-        F.last("_header", ignorenulls=True).over(so_far).alias("section"),
-        (F.col("line_no") - F.last("_header_line", ignorenulls=True).over(so_far)).alias("section_row"),
-        "line",
+    return (
+        sections(scout_files)
+        .select(
+            "source_file", "section", "first_line",
+            F.posexplode(F.split(without_end, "\r?\n", -1)).alias("_pos", "line"),
+        )
+        .select(
+            "source_file",
+            (F.col("first_line") + F.col("_pos")).alias("line_no"),
+            "section",
+            F.when(F.col("section").isNotNull(), F.col("_pos")).alias("section_row"),
+            "line",
+        )
     )
 
 
@@ -258,16 +267,19 @@ TOUCH_COLUMNS = (
 )
 
 
-def decode_touches(records: DataFrame) -> DataFrame:
-    """Records of kind ``touch`` with their code expanded into typed columns."""
+def decode_touches(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Records of kind ``touch`` with their code expanded into typed columns.
+
+    ``carry`` names further columns of ``records`` to keep.
+    """
     decoded = touch_columns(F.col("code"))
     return records.where(F.col("kind") == "touch").select(
-        "source_file", "line_no", *[decoded[c].alias(c) for c in TOUCH_COLUMNS]
+        "source_file", "line_no", *[decoded[c].alias(c) for c in TOUCH_COLUMNS], *carry
     )
 
 
 def _context_columns(section: Column, parts: Column, window: Window | None = None) -> dict[str, Column]:
-    """Aggregates that describe a file: its match row, its team rows and its roster entries.
+    """Aggregates that describe a file: its match row, team rows, roster entries and code lists.
 
     With ``window`` they are computed as window aggregates over it.
     """
@@ -286,9 +298,19 @@ def _context_columns(section: Column, parts: Column, window: Window | None = Non
         F.concat(field(parts, 11), F.lit(" "), field(parts, 10)).alias("player_name"),
     )
     is_setter_call = data_row & (section == SETTER_CALLS)
+    is_attack_code = data_row & (section == ATTACK_COMBINATIONS)
+    listed_code = F.struct(
+        F.col("line_no"),
+        F.when(is_attack_code, "attack").otherwise("setter").alias("kind"),
+        field(parts, 1).alias("code"),
+        F.when(is_attack_code, field(parts, 5)).otherwise(field(parts, 3)).alias("description"),
+    )
     return {
         "_m": agg(F.min_by(F.when(is_match, parts), F.when(is_match, F.col("line_no")))),
         "setter_calls": agg(F.collect_set(F.when(is_setter_call, field(parts, 1)))),
+        "listed_codes": F.sort_array(
+            agg(F.collect_list(F.when(is_attack_code | is_setter_call, listed_code)))
+        ),
         "_t": F.sort_array(
             agg(F.collect_list(F.when(is_team, F.struct(F.col("line_no"), parts.alias("fields")))))
         ),
@@ -310,11 +332,10 @@ def _context_fields() -> list[Column]:
 
 
 def with_file_context(lines_df: DataFrame) -> DataFrame:
-    """Every line with its file's match identity, teams and roster attached.
+    """Every line with its file's match identity, teams, roster and code lists attached.
 
-    The context is a window aggregate over each file's lines. Lines are already
-    hash-partitioned by file, so this reuses that partitioning: no second scan of
-    the text, no join and no further shuffle.
+    The context is a window aggregate over each file's lines: no second scan of
+    the text and no join, and no shuffle either when the files came from ``by_file``.
     """
     whole_file = Window.partitionBy("source_file")
     rows = lines_df.withColumn("fields", fields(F.col("line")))
@@ -341,3 +362,9 @@ def roster_name(roster: Column, side: Column, player_number: Column) -> Column:
     """Raw name of the first roster entry with this side and jersey; null when not rostered."""
     found = F.filter(roster, lambda e: (e["side"] == side) & (e["player_number"] == player_number))
     return F.try_element_at(found, F.lit(1))["player_name"]
+
+
+def code_description(listed_codes: Column, kind: Column, code: Column) -> Column:
+    """Description of a code in the file's own lists, from its first entry; null when not listed."""
+    found = F.filter(listed_codes, lambda e: (e["kind"] == kind) & (e["code"] == code))
+    return F.try_element_at(found, F.lit(1))["description"]

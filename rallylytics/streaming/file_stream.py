@@ -58,7 +58,7 @@ class ArchiveFileAppends:
             first_upload = first_upload.join(earlier, "source_file", "left_anti")
         new_files = spark.read.parquet(append_batch(first_upload, f"{self.state_dir}/incoming", batch_id))
         append_batch(new_files.select("source_file"), self.seen_dir, batch_id)
-        facts = archive_facts(st.lines(new_files), self.aliases)
+        facts = archive_facts(st.lines(st.by_file(new_files)), self.aliases)
         append_batch(facts, self.facts_dir, batch_id, ("match_year",))
 
     def current(self, spark: SparkSession) -> DataFrame | None:

@@ -13,8 +13,7 @@ micro-batch, in ``foreachBatch``:
 
 A view's current table is, per match, the rows of the latest batch that touched
 the match. Late rows are never dropped: a match is simply recomputed when they
-arrive. The scoreboard needs no recomputation: ``latest_points`` is a stateful
-streaming aggregation (one small state row per match) whose updates are appended. The stream checkpoint records which source files each batch read, so a
+arrive. The stream checkpoint records which source files each batch read, so a
 stopped job resumes where it stopped and a replayed batch writes the same rows
 again, which readers collapse.
 """
@@ -141,13 +140,7 @@ def facts_view(aliases: DataFrame | None) -> MatchView:
     return MatchView("live_facts", lambda log: derive_facts(log, aliases, "match_id"), ("match_id", "line_no"))
 
 
-def latest_points(feed: DataFrame) -> DataFrame:
-    """Streaming aggregation: per match, the point record with the highest ``line_no``.
-
-    Ties on a position (a resend or a correction) go to the highest revision,
-    then the latest message id, so the state per match is one small row and
-    late or corrected messages update it whenever they arrive.
-    """
+def _latest_points(log: DataFrame) -> DataFrame:
     point_row = F.struct(
         F.col("line_no").alias("last_line_no"),
         "set_number",
@@ -155,28 +148,17 @@ def latest_points(feed: DataFrame) -> DataFrame:
         "visiting_team_score",
         "point_won_by",
     )
-    return (
-        feed.where(F.col("point"))
-        .groupBy("match_id")
-        .agg(F.max_by(point_row, F.struct("line_no", "revision", "record_id")).alias("p"))
-        .select("match_id", "p.*")
-    )
+    points = log.where(F.col("point")).groupBy("match_id")
+    return points.agg(F.max_by(point_row, "line_no").alias("p")).select("match_id", "p.*")
 
 
-class ScoreboardUpserts:
-    """``foreachBatch`` handler for the updated rows of ``latest_points``."""
+def scoreboard_view() -> MatchView:
+    """Per match, its last point record.
 
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        append_batch(updates, f"{self.state_dir}/scoreboard", batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        rows = read_batches(spark, f"{self.state_dir}/scoreboard")
-        if rows is None:
-            return None
-        return latest_per_key(rows, rows.select("match_id", "batch_id"), ["match_id"], ["match_id"])
+    It comes from the current log, so a correction that makes a point of another
+    record, or another record of a point, changes the score.
+    """
+    return MatchView("scoreboard", _latest_points, ("match_id",))
 
 
 def _attack_windows(max_delay_hours: int, window_minutes: int) -> Callable[[DataFrame], DataFrame]:

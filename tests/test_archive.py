@@ -7,6 +7,7 @@ import pytest
 from table_compare import assert_same_rows
 from rallylytics.plans import archive as jobs
 from rallylytics.plans import archive_sql as sql
+from rallylytics.sources import scout_text
 
 CASES = [
     (jobs.section_lines_job, sql.SECTION_LINES_SQL),
@@ -37,3 +38,37 @@ def test_matches_checking_sql_odd(spark, odd_dir, job, query):
 @pytest.mark.parametrize("job,query", CASES, ids=IDS)
 def test_matches_checking_sql_medium(spark, sf_medium, job, query):
     assert_same_rows(job(spark, sf_medium), query, sf_medium)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.section_lines_job, jobs.parse_rosters_job, jobs.parse_set_scores_job, jobs.parse_code_dictionaries_job,
+     jobs.parse_play_records_job, jobs.decode_touch_codes_job],
+)
+def test_parsing_lines_moves_no_data(spark, sf_small, job):
+    assert "Exchange" not in _plan(job(spark, sf_small))
+
+
+@pytest.mark.parametrize("job", [jobs.parse_matches_job, jobs.code_descriptions_job, jobs.archive_attack_report_job])
+def test_archive_text_is_scanned_once(spark, sf_small, job):
+    assert _plan(job(spark, sf_small)).count("scout_files.parquet") == 1
+
+
+def test_lines_keep_their_numbers_and_sections(spark):
+    # Made-up text: a line before the first header, mixed line ends, an empty last line.
+    text = "\ufeffnote\r\n [3MATCH] \r\na;b\n\n[3SCOUT]\nx [3SET]\n\n"
+    files = spark.createDataFrame([("f", text)], "source_file string, value string")
+    got = [tuple(r)[1:] for r in scout_text.lines(files).orderBy("line_no").collect()]
+    assert got == [
+        (1, None, None, "note"),
+        (2, "[3MATCH]", 0, " [3MATCH] "),
+        (3, "[3MATCH]", 1, "a;b"),
+        (4, "[3MATCH]", 2, ""),
+        (5, "[3SCOUT]", 0, "[3SCOUT]"),
+        (6, "[3SCOUT]", 1, "x [3SET]"),
+        (7, "[3SCOUT]", 2, ""),
+    ]

@@ -72,12 +72,13 @@ def test_validate_scout_files_matches_sql(spark, where):
 
 
 def test_validation_flags_made_up_problems(spark):
-    # Made-up uploads: an empty one, one with only spaces, one without a play log,
+    # Made-up uploads: two empty ones, one with only spaces, one without a play log,
     # and a copy of another file uploaded later.
     text = "[3MATCH]\n01/01/2024;;;;;;;7;\n[3SCOUT]\n*01SQ#~~~~~~~~~~00;;;;;;;;1;1;1;;\nzz;;;\n"
     files = spark.createDataFrame(
         [
             ("empty.dvw", datetime(2024, 1, 1), ""),
+            ("empty again.dvw", datetime(2024, 1, 2), ""),
             ("blank.dvw", datetime(2024, 1, 1), "   \n"),
             ("noscout.dvw", datetime(2024, 1, 1), "[3MATCH]\n01/01/2024;;;\n"),
             ("a.dvw", datetime(2024, 1, 2), text),
@@ -89,6 +90,8 @@ def test_validation_flags_made_up_problems(spark):
 
     found = {(r["source_file"], r["line_no"], r["problem"]) for r in validate_scout_files(files).collect()}
     assert ("empty.dvw", None, "empty") in found
+    assert ("empty.dvw", None, "duplicate_content") not in found
+    assert ("empty again.dvw", None, "duplicate_content") in found
     assert ("blank.dvw", None, "empty") in found
     assert ("noscout.dvw", None, "no_scout_section") in found
     assert ("a.dvw", 5, "unknown_record") in found

@@ -86,6 +86,25 @@ def test_scoreboard_stream_ignores_order_and_copies(spark, odd_dir, feed):
     assert_same_rows(streamed, LIVE_SCOREBOARD_SQL, odd_dir)
 
 
+def test_scoreboard_follows_a_point_corrected_into_another_record(spark, odd_dir, feed):
+    # Made-up correction: the last point of a match turns out to have been no point.
+    points = feed.where("point").dropDuplicates(["match_id", "line_no"])
+    match = points.groupBy("match_id").count().orderBy(F.desc("count")).first()["match_id"]
+    last, before = points.where(F.col("match_id") == match).orderBy(F.desc("line_no")).limit(2).collect()
+    correction = (
+        feed.where((F.col("match_id") == match) & (F.col("line_no") == last["line_no"])).limit(1)
+        .withColumns({"point": F.lit(False), "revision": F.lit(9), "record_id": F.lit(-1).cast("bigint")})
+    )
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, state, checkpoint = (os.path.join(root, p) for p in ("landing", "state", "checkpoint"))
+    shown = []
+    for i, part in enumerate([feed.where(F.col("match_id") == match), correction]):
+        part.coalesce(1).write.parquet(f"{landing}/slice={i}")
+        board = jobs.keep_scoreboard_current(spark, landing, state, checkpoint)
+        shown += [row["last_line_no"] for row in board.collect()]
+    assert shown == [last["line_no"], before["line_no"]]
+
+
 def test_team_kpi_stream(spark, odd_dir, feed):
     streamed = _run_in_two_parts(
         feed, "received_at", 6,

@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from rallylytics.plans import analytics, archive, live
+from rallylytics.plans import analytics, archive, dashboard, live
 
-JOB_MODULES = (live, archive, analytics)
+JOB_MODULES = (live, archive, analytics, dashboard)
 
 
 def available_jobs() -> dict:

@@ -25,6 +25,10 @@ def round_half_even(value: Column, places: int = 3) -> Column:
 
 
 def as_percent(value: Column, places: int = 2) -> Column:
-    """Format a rate as a percentage string (``0.4567`` -> ``45.67%``); null stays null."""
-    return F.when(value.isNotNull(), F.format_string(f"%.{places}f%%", value * 100))
+    """Format a rate as a percentage string (``0.4567`` -> ``45.67%``), halves up; null stays null.
+
+    Decimal arithmetic: 1/160 is shown as 0.63%, which a product of doubles can miss.
+    """
+    percent = F.round(value.cast("decimal(28,18)") * 100, places).cast(f"decimal(28,{places})")
+    return F.concat(percent.cast("string"), F.lit("%"))
 

@@ -60,7 +60,7 @@ def crunch_zone(
     if rule == "literal":
         return ((score_diff <= 3) & (home_score > 21)) | (visiting_score > 21)
     if rule == "symmetric":
-        return (F.abs(score_diff) <= 3) & ((home_score > 21) | (visiting_score > 21))
+        return (F.abs(home_score - visiting_score) <= 3) & ((home_score > 21) | (visiting_score > 21))
     raise ValueError(f"unknown crunch rule: {rule}")
 
 

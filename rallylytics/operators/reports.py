@@ -150,13 +150,13 @@ def serve_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _finish(report, by, columns, "serve_attempts")
 
 
-def serve_points(selected: DataFrame) -> DataFrame:
+def serve_points(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Serves and break points on serve per match and player: the points of the serve trend.
 
     Every selected ``(match_id, player_name)`` group appears, the unnamed group and
     players who never served included (they sit at 0, 0).
     """
-    return selected.groupBy("match_id", "player_name").agg(
+    return selected.groupBy(*by, "match_id", "player_name").agg(
         count_where(_skill("Serve") & F.col("bp")).alias("serve_break_points"),
         count_where(_skill("Serve")).alias("serve_attempts"),
     )
@@ -192,3 +192,17 @@ def for_display(report: DataFrame) -> DataFrame:
         if column in report.columns:
             report = report.withColumn(column, as_percent(F.col(column)))
     return report.withColumnsRenamed({c: DISPLAY_NAMES[c] for c in report.columns if c in DISPLAY_NAMES})
+
+
+def as_measures(report: DataFrame, name: str) -> DataFrame:
+    """A by-team report with one row per shown value: its heading, the number, and its percentage if it is a rate."""
+    measures = [
+        F.struct(
+            F.lit(DISPLAY_NAMES[column]).alias("heading"),
+            F.col(column).cast("double").alias("value"),
+            (as_percent(F.col(column)) if column in PERCENT_COLUMNS else F.lit(None).cast("string")).alias("percent"),
+        )
+        for column in report.columns
+        if column not in ("team", "player")
+    ]
+    return report.select(F.lit(name).alias("report"), "team", "player", F.inline(F.array(*measures)))

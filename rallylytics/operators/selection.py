@@ -72,3 +72,12 @@ def rotation_facet(facts: DataFrame, team: str, opponents: Sequence[str] | None
         .distinct()
         .orderBy("team_rotation")
     )
+
+
+def selection_choices(facts: DataFrame) -> DataFrame:
+    """Every combination of team, opponent and own rotation that occurs, unknown ones included.
+
+    A dashboard fills its three lists from it: teams, a team's opponents, and the
+    rotations played against the chosen opponents.
+    """
+    return facts.select("team", "opponent", "team_rotation").distinct()

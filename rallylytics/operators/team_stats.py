@@ -84,6 +84,24 @@ def rotation_point_flow(facts: DataFrame) -> DataFrame:
     return counts.withColumn("win_pct", ratio(F.col("points_won"), F.col("rallies")))
 
 
+def rotation_point_flow_by_set(log: DataFrame) -> DataFrame:
+    """Points won and lost per team and own rotation within each set of each match.
+
+    Shows where a set slipped away. Points without a known winner are left out.
+    """
+    sides = [
+        F.struct(F.col(f"{side}_team").alias("team"), F.col(f"{side}_setter_position").alias("team_rotation"))
+        for side in ("home", "visiting")
+    ]
+    points = log.where(F.col("point") & F.col("point_won_by").isNotNull())
+    won = F.col("team") == F.col("point_won_by")
+    return (
+        points.select("match_id", "set_number", "point_won_by", F.inline(F.array(*sides)))
+        .groupBy("match_id", "set_number", "team", "team_rotation")
+        .agg(count_where(won).alias("points_won"), count_where(~won).alias("points_lost"))
+    )
+
+
 def serve_zone_map(log: DataFrame) -> DataFrame:
     """Serves, aces and errors per team, start zone and end zone."""
     return (

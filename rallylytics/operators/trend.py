@@ -14,21 +14,26 @@ is linear in that number and in the fixed grid size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylytics.session import cut_lineage
 
+# Distances closer than this are equal: grid points are rounded numbers.
+SAME_DISTANCE = 1e-9
+
 
-def _by_x(points: DataFrame, x: str, y: str) -> DataFrame:
-    """One row per distinct x with the point count and the sums of y and y squared.
+def _by_x(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct x (of each ``by`` group) with the point count and the sums of y and y squared.
 
     The result is small and feeds several branches of the fit, so it is
     checkpointed to the shared folder: the points upstream are computed once.
     """
     return cut_lineage(
-        points.groupBy(F.col(x).cast("double").alias("x")).agg(
+        points.groupBy(*by, F.col(x).cast("double").alias("x")).agg(
             F.count(F.lit(1)).cast("double").alias("n"),
             F.sum(F.col(y).cast("double")).alias("sy"),
             F.sum(F.col(y).cast("double") * F.col(y).cast("double")).alias("syy"),
@@ -36,14 +41,12 @@ def _by_x(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _grid(distinct_x: DataFrame, size: int, span: float | None = None) -> DataFrame:
-    """One row holding the grid's range, point count and ``q`` (neighbours per fit)."""
-    stats = distinct_x.agg(
+def _grid(distinct_x: DataFrame, size: int, span: float, by: Sequence[str] = ()) -> DataFrame:
+    """The grid points of each ``by`` group with its point count and ``q`` (neighbours per fit)."""
+    stats = distinct_x.groupBy(*by).agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"), F.sum("n").alias("total")
     ).where(F.col("total") > 0)
-    if span is not None:
-        stats = stats.withColumn("q", F.floor(F.col("total") * F.lit(span)))
-    return stats.select(
+    return stats.withColumn("q", F.floor(F.col("total") * F.lit(span))).select(
         "*",
         F.posexplode(
             F.transform(
@@ -63,10 +66,12 @@ def _det3(a: list[list[Column]]) -> Column:
 
 
 def loess(
-    points: DataFrame, x: str, y: str, span: float = 0.75, grid_size: int = 80
+    points: DataFrame, x: str, y: str, span: float = 0.75, grid_size: int = 80, by: Sequence[str] = ()
 ) -> DataFrame:
     """``grid_index, x, bandwidth, fitted`` of a local quadratic fit at ``grid_size`` points.
 
+    With ``by``, every group of those columns gets a curve of its own.
+
     For each grid point ``x0`` the bandwidth ``h`` is the ``q``-th smallest
     distance ``|x - x0|`` over all points (repeats counted), ``q = floor(span*N)``.
     Points get tricube weights ``(1 - (d/h)^3)^3`` for ``d < h``; the weighted
@@ -74,29 +79,29 @@ def loess(
     its intercept is the fitted value. The value is null when fewer than three
     distinct x carry weight or ``h`` is 0.
     """
-    distinct_x = _by_x(points, x, y)
-    grid = _grid(distinct_x, grid_size, span).select("grid_index", "x0", "q")
-    # The grid is one row per grid point (a fixed number), so pairing it with the
-    # distinct-x table is a broadcast of ``grid_size`` rows, linear in distinct x.
-    pairs = distinct_x.join(F.broadcast(grid), how="cross").withColumn(
-        "d", F.abs(F.col("x") - F.col("x0"))
-    )
-    nearest_first = Window.partitionBy("grid_index").orderBy("d")
+    distinct_x = _by_x(points, x, y, by)
+    grid = _grid(distinct_x, grid_size, span, by).select(*by, "grid_index", "x0", "q")
+    # A curve has a fixed number of grid points, so pairing them with its distinct x
+    # is linear in distinct x; a single grid is broadcast.
+    paired = distinct_x.join(grid, list(by)) if by else distinct_x.join(F.broadcast(grid), how="cross")
+    pairs = paired.withColumn("d", F.abs(F.col("x") - F.col("x0")))
+    at_grid_point = [*by, "grid_index"]
+    nearest_first = Window.partitionBy(*at_grid_point).orderBy("d")
     covered = pairs.withColumn("covered", F.sum("n").over(nearest_first))
-    bandwidth = covered.groupBy("grid_index").agg(
+    bandwidth = covered.groupBy(*at_grid_point).agg(
         F.min(F.when((F.col("q") >= 1) & (F.col("covered") >= F.col("q")), F.col("d"))).alias("h")
     )
-    weighted = pairs.join(bandwidth, "grid_index").withColumn(
+    weighted = pairs.join(bandwidth, at_grid_point).withColumn(
         "w",
         F.when(
-            (F.col("h") > 0) & (F.col("d") < F.col("h")),
+            (F.col("h") > 0) & (F.col("d") < F.col("h") - SAME_DISTANCE),
             F.pow(1 - F.pow(F.try_divide(F.col("d"), F.col("h")), 3), 3),
         ).otherwise(F.lit(0.0)),
     ).withColumn("u", F.try_divide(F.col("x") - F.col("x0"), F.col("h")))
     u = F.coalesce(F.col("u"), F.lit(0.0))
     moments = [F.sum(F.col("n") * F.col("w") * F.pow(u, k)).alias(f"s{k}") for k in range(5)]
     targets = [F.sum(F.col("sy") * F.col("w") * F.pow(u, k)).alias(f"t{k}") for k in range(3)]
-    sums = weighted.groupBy("grid_index", "x0", "h").agg(
+    sums = weighted.groupBy(*at_grid_point, "x0", "h").agg(
         *moments, *targets, F.sum(F.when(F.col("w") > 0, 1).otherwise(0)).alias("support")
     )
     s = [[F.col(f"s{i + j}") for j in range(3)] for i in range(3)]
@@ -105,11 +110,12 @@ def loess(
     intercept = _det3([[t[i], s[i][1], s[i][2]] for i in range(3)])
     solvable = (F.col("support") >= 3) & (F.col("h") > 0) & (system != 0)
     return sums.select(
+        *by,
         F.col("grid_index").cast("int").alias("grid_index"),
         F.col("x0").alias("x"),
         F.col("h").alias("bandwidth"),
         F.when(solvable, F.try_divide(intercept, system)).alias("fitted"),
-    ).orderBy("grid_index")
+    ).orderBy(*at_grid_point)
 
 
 def cubic_bspline(t: Column) -> Column:

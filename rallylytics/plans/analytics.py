@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylytics.operators import feed, match_flow, team_stats
+from rallylytics.operators.name_suggestions import suggest_aliases
+from rallylytics.operators.rally_value import player_rally_value
 from rallylytics.plans.live import build_current_log, build_live_facts
 from rallylytics.plans.storage import write_table
 from rallylytics.sources import tables
@@ -167,3 +169,21 @@ def approx_players_per_team_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def serve_count_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.serve_count_quantiles(build_live_facts(spark, tables_dir))
+
+
+def rotation_point_flow_by_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_stats.rotation_point_flow_by_set(build_current_log(spark, tables_dir))
+
+
+def player_rally_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each player's touches raise or lower their team's chance of winning the rally."""
+    return player_rally_value(build_current_log(spark, tables_dir), tables.player_aliases(spark, tables_dir))
+
+
+def player_alias_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-identical player names within a team, over archived rosters and the live feed."""
+    return suggest_aliases(
+        tables.scout_files(spark, tables_dir),
+        tables.play_log(spark, tables_dir),
+        tables.player_aliases(spark, tables_dir),
+    )

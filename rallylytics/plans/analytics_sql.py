@@ -417,3 +417,51 @@ counts AS (
 )
 SELECT *, points_won / rallies AS win_pct FROM counts
 """
+
+ROTATION_POINT_FLOW_BY_SET_SQL = _CURRENT_LOG + """,
+sides AS (
+    SELECT match_id, set_number, home_team AS team, home_setter_position AS team_rotation, point_won_by
+    FROM current_log WHERE point AND point_won_by IS NOT NULL
+    UNION ALL
+    SELECT match_id, set_number, visiting_team, visiting_setter_position, point_won_by
+    FROM current_log WHERE point AND point_won_by IS NOT NULL
+)
+SELECT match_id, set_number, team, team_rotation,
+    count(*) FILTER (WHERE team = point_won_by) AS points_won,
+    count(*) FILTER (WHERE team <> point_won_by) AS points_lost
+FROM sides GROUP BY ALL
+"""
+
+# Touch by touch, without the aggregation by kind of touch that the job uses.
+PLAYER_RALLY_VALUE_SQL = _RALLIES + """,
+touches AS (
+    SELECT n.match_id, n.line_no, n.team, n.player_name, n.skill, coalesce(n.evaluation_code, '') AS grade,
+        CAST(n.team = r.point_won_by AS INTEGER) AS won,
+        lag(n.line_no) OVER w AS line_before, lag(n.team) OVER w AS team_before,
+        lag(n.skill) OVER w AS skill_before, lag(coalesce(n.evaluation_code, '')) OVER w AS grade_before
+    FROM numbered n JOIN rally_outcomes r ON n.match_id = r.match_id AND n.rally_id = r.rally_id
+    WHERE r.point_won_by IS NOT NULL AND n.skill IS NOT NULL AND n.team IS NOT NULL
+    WINDOW w AS (PARTITION BY n.match_id, n.rally_id ORDER BY n.line_no)
+),
+worths AS (SELECT skill, grade, avg(won) AS worth FROM touches GROUP BY ALL),
+gains AS (
+    SELECT t.team, t.player_name, o.worth - CASE
+        WHEN t.line_before IS NULL THEN (SELECT avg(won) FROM touches WHERE line_before IS NULL)
+        WHEN t.team_before = t.team THEN b.worth ELSE 1 - b.worth END AS gain
+    FROM touches t
+    JOIN worths o ON t.skill = o.skill AND t.grade = o.grade
+    LEFT JOIN worths b ON t.skill_before = b.skill AND t.grade_before = b.grade
+    WHERE t.player_name IS NOT NULL
+),
+named AS (
+    SELECT team, gain, array_to_string(list_transform(
+        string_split(regexp_replace(trim(player_name), ' {2,}', ' ', 'g'), ' '),
+        lambda w: array_to_string(list_transform(string_split(w, '-'),
+             lambda p: upper(p[1]) || lower(p[2:])), '-')), ' ') AS player_name
+    FROM gains
+)
+SELECT n.team, coalesce(a.player_name, n.player_name) AS player_name, count(*) AS touches,
+    sum(gain) AS total_gain, avg(gain) AS mean_gain
+FROM named n LEFT JOIN player_aliases a ON n.player_name = a.alias
+GROUP BY ALL
+"""

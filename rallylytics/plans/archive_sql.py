@@ -378,3 +378,64 @@ def _archive_reports() -> tuple[str, str, str]:
 
 
 ARCHIVE_ATTACK_REPORT_SQL, ARCHIVE_RECEPTION_REPORT_SQL, ARCHIVE_SERVE_REPORT_SQL = _archive_reports()
+
+ARCHIVE_SELECTION_LISTS_SQL = ARCHIVE_FACTS_CTE + """
+SELECT DISTINCT team, opponent, team_rotation FROM archive_facts
+"""
+
+ARCHIVE_SERVE_POINTS_SQL = ARCHIVE_FACTS_CTE + """
+SELECT team, match_id, player_name,
+    count(*) FILTER (WHERE skill = 'Serve') AS x, count(*) FILTER (WHERE skill = 'Serve' AND bp) AS y
+FROM archive_facts
+WHERE team IS NOT NULL AND opponent IS NOT NULL AND team_rotation IS NOT NULL AND crunch_zone IS NOT NULL
+GROUP BY ALL
+"""
+
+CRUNCH_RULE_COMPARISON_SQL = ARCHIVE_FACTS_CTE + """,
+points AS (
+    SELECT source_file, set_number, line_no, home_team_score AS home, visiting_team_score AS visiting
+    FROM archive_plays WHERE point
+),
+attacks AS (
+    SELECT a.source_file, a.line_no, a.team, a.grade, a.team_id = a.home_team_id AS at_home,
+        a.home_team_score AS end_home, a.visiting_team_score AS end_visiting,
+        coalesce(p.home, 0) AS start_home, coalesce(p.visiting, 0) AS start_visiting
+    FROM archive_facts a ASOF LEFT JOIN points p
+      ON a.source_file = p.source_file AND a.set_number = p.set_number AND a.line_no > p.line_no
+    WHERE a.skill = 'Attack'
+),
+scored AS (
+    SELECT team, grade, at_home, 'end' AS score_at, end_home AS home, end_visiting AS visiting FROM attacks
+    UNION ALL
+    SELECT team, grade, at_home, 'start', start_home, start_visiting FROM attacks
+),
+flagged AS (
+    SELECT team, grade, score_at, 'literal' AS crunch_rule,
+        (CASE WHEN at_home THEN home - visiting ELSE visiting - home END <= 3 AND home > 21)
+            OR visiting > 21 AS crunch_zone
+    FROM scored
+    UNION ALL
+    SELECT team, grade, score_at, 'symmetric', abs(home - visiting) <= 3 AND greatest(home, visiting) > 21
+    FROM scored
+)
+SELECT team, crunch_rule, score_at, crunch_zone, count(*) AS attacks,
+    count(*) FILTER (WHERE grade = '#') AS kills, count(*) FILTER (WHERE grade = '#') / count(*) AS kill_pct
+FROM flagged GROUP BY ALL
+"""
+
+# Every team's spellings, with the files and live matches that have them and the player ids.
+TEAM_SPELLINGS_SQL = _ROSTERS + _MATCHES[len(ARCHIVE_LINES_CTE):] + f""",
+names AS (
+    SELECT CASE WHEN r.side = 'home' THEN m.home_team ELSE m.visiting_team END AS team,
+        r.player_name, r.player_id, 'file ' || r.source_file AS log
+    FROM rosters r JOIN matches m ON r.source_file = m.source_file
+    UNION ALL
+    SELECT team, player_name, player_id, 'live ' || match_id FROM play_log
+),
+spelt AS (
+    SELECT team, {_SPELLING} AS spelling, log, player_id FROM names
+    WHERE team IS NOT NULL AND player_name IS NOT NULL
+)
+SELECT team, spelling, count(DISTINCT log) AS matches, list(DISTINCT player_id) AS ids
+FROM spelt GROUP BY ALL
+"""

@@ -167,8 +167,11 @@ def matches(lines_df: DataFrame) -> DataFrame:
     )
 
 
-def rosters(lines_df: DataFrame) -> DataFrame:
-    """One row per rostered player of each file and side; the name is first name, space, last name."""
+def rosters(lines_df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per rostered player of each file and side; the name is first name, space, last name.
+
+    ``carry`` names further columns of ``lines_df`` to keep.
+    """
     rows = section_rows(lines_df, PLAYERS_HOME, PLAYERS_VISITING)
     parts = F.col("fields")
     first, last = field(parts, 11), field(parts, 10)
@@ -183,6 +186,7 @@ def rosters(lines_df: DataFrame) -> DataFrame:
         F.coalesce(field(parts, 13) == "L", F.lit(False)).alias("is_libero"),
         F.transform(F.slice(parts, 4, 5), blank_as_null).alias("starting_positions"),
         "line_no",
+        *carry,
     )
 
 

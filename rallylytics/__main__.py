@@ -42,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"rallylytics-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
+    if args.job == "ingest_scout_files":  # stores its own table, by match year
+        archive.ingest_scout_files_job(spark, args.tables_dir, args.output)
+    else:
+        jobs[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -112,10 +112,10 @@ def build_archive_facts(
     return archive_facts(st.lines(st.by_file(uploads)), tables.player_aliases(spark, tables_dir))
 
 
-def ingest_scout_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every archived file into facts and store them partitioned by match year."""
+def ingest_scout_files_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Parse every archived file into facts and store them (in ``path``) partitioned by match year."""
     return write_table(
-        build_archive_facts(spark, tables_dir), "archive_facts", ("match_year",), ("team", "source_file")
+        build_archive_facts(spark, tables_dir), "archive_facts", ("match_year",), ("team", "source_file"), path
     )
 
 

@@ -12,14 +12,15 @@ def write_table(
     name: str,
     partition_by: tuple[str, ...] = (),
     sort_by: tuple[str, ...] = (),
+    path: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the output root and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back: ``path``, or one under the output root.
 
     ``sort_by`` orders rows within each written file, so Parquet row-group
     statistics let readers that filter on those columns skip most of a file.
     """
     spark = df.sparkSession
-    path = fresh_path(output_root(spark), name)
+    path = path or fresh_path(output_root(spark), name)
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("errorifexists")

@@ -6,10 +6,12 @@ import pytest
 from table_compare import assert_same_rows, duckdb_frame, rows_of
 from test_trend import loess_direct
 
+from rallylytics.__main__ import main
 from rallylytics.functions.metrics import as_percent
 from rallylytics.operators.name_suggestions import suggest_aliases
 from rallylytics.operators.rally_value import player_rally_value
 from rallylytics.plans import analytics, analytics_sql, archive_sql, dashboard, live_sql
+from rallylytics.plans.archive import read_archive_facts
 
 CASES = [
     (dashboard.archive_selection_lists_job, archive_sql.ARCHIVE_SELECTION_LISTS_SQL),
@@ -47,6 +49,15 @@ def test_dashboard_shows_the_values_of_the_reports(spark, odd_dir):
         assert (got["percent"].notna() == (got["heading"].str.endswith("%") & got["value"].notna())).all()
 
 
+def test_reports_start_from_facts_stored_by_the_command_line(spark, odd_dir, tmp_path):
+    store = tmp_path / "facts"
+    assert main(["ingest_scout_files", odd_dir, str(store)]) == 0
+    assert list(store.glob("match_year=*"))
+    stored = dashboard.dashboard_tables(read_archive_facts(spark, str(store))).toPandas()
+    parsed = dashboard.archive_dashboard_job(spark, odd_dir).toPandas()
+    assert rows_of(stored, parsed.columns) == rows_of(parsed, parsed.columns)
+
+
 def test_percentages_round_exact_halves_up(spark):
     rates = spark.createDataFrame([(1 / 160,), (0.417,), (1.0,), (0.0,), (None,)], "rate double")
     assert [r[0] for r in rates.select(as_percent(rates.rate)).collect()] == ["0.63%", "41.70%", "100.00%", "0.00%", None]

@@ -47,7 +47,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every token piece of every document in sequences of 1024 tokens."""
+    """The token ids of every document in pieces, each with its place in a sequence of 1024 tokens."""
     pieces = sequence_packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path()).drop("text")
     return sequence_packing.pack(pieces)
 

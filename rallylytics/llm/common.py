@@ -21,7 +21,7 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 
     What follows starts from these files: they are not computed again when the
@@ -29,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(f"{shared_dir(spark)}/corpus", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -64,7 +64,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 1024 tokens."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     pieces = sequence_packing.token_pieces(docs, tokenizer_path()).drop("text")
-    return sequence_packing.pack(pieces)
+    return sequence_packing.pack(pieces).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import zlib
 from functools import cache
 
 import numpy as np
@@ -78,12 +77,12 @@ def tokenizer_of(path: str) -> CachedTokenizer:
     return CachedTokenizer(path)
 
 
-def cut(ids: np.ndarray, end_id: int, capacity: int) -> list[tuple[int, int, int, int]]:
-    """``piece, start, length, crc32`` of a document's pieces; the first takes what is over whole pieces."""
+def cut(ids: np.ndarray, end_id: int, capacity: int) -> list[tuple[int, int, int, bytes]]:
+    """``piece, start, length, ids`` of a document's pieces; the first takes what is over whole pieces."""
     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
     first = (len(ids) - 1) % capacity + 1
     edges = [0, *range(first, len(ids) + 1, capacity)]
-    return [(i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+    return [(i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
 def fullest(counts: dict[int, int], seed: int, capacity: int, slack: int = 0) -> list[int]:
@@ -146,19 +145,19 @@ def plan(counts: dict[int, int], capacity: int, slack: int = 0) -> pd.DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """``docs`` with one row per piece of at most ``capacity`` tokens: ``piece, start, length, ids_crc32``.
+    """``docs`` with one row per piece of at most ``capacity`` tokens: ``piece, start, length, ids``.
 
-    Each document ends with ``end_id``; a null text is empty and so gives one piece of one token.
+    ``ids`` holds the token ids themselves, as little-endian unsigned 32-bit numbers. Each document ends with ``end_id``; a null text is empty and so gives one piece of one token.
     """
     bound_batches(docs.sparkSession)
 
-    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def pieces(texts: pd.Series) -> pd.Series:
         tokenizer = tokenizer_of(tokenizer_path)
         return pd.Series([cut(tokenizer.ids(t or ""), end_id, capacity) for t in texts], dtype=object)
 
     rows = packed(docs).withColumn("part", F.explode(pieces(field(text_col))))
-    return unpacked(rows, {name: F.col("part")[name] for name in ("piece", "start", "length", "ids_crc32")})
+    return unpacked(rows, {name: F.col("part")[name] for name in ("piece", "start", "length", "ids")})
 
 
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) -> DataFrame:
@@ -167,18 +166,20 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) ->
     Lengths run from 1 to ``capacity``. Only the count of each length comes to the
     driver. Every piece gets its rank among those of its length: pieces are dealt into
     small groups by hash, numbered there, and the sizes of the groups before are added.
+    That is done without the other columns, which only move once, to meet their place.
     """
     spark = pieces.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = packed(pieces)
-    rows = stored(rows.select("*", field(length_col).alias("length"), F.xxhash64(*map(field, pieces.columns)).alias("hash")), "pieces").withColumn(
-        "part", F.pmod("hash", F.lit(groups)))
-    sizes = stored(rows.groupBy("length", "part").count(), "piece-counts")
+    rows = stored(rows.select("*", field(length_col).alias("length"), F.xxhash64(*map(field, pieces.columns)).alias("hash"),
+                              F.monotonically_increasing_id().alias("row")), "pieces", compression="zstd")
+    dealt = rows.select("row", "length", "hash", F.pmod("hash", F.lit(groups)).alias("part"))
+    sizes = stored(dealt.groupBy("length", "part").count(), "piece-counts")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = rows.withColumn(
-        "in_part", F.row_number().over(Window.partitionBy("length", "part").orderBy("hash")) - 1
+    ranked = dealt.withColumn(
+        "in_part", F.row_number().over(Window.partitionBy("length", "part").orderBy("hash", "row")) - 1
     ).join(starts, ["length", "part"])
     sent = spark.sparkContext.broadcast(best_plan(counts, capacity))
 
@@ -192,5 +193,5 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) ->
         return pd.DataFrame({"sequence_id": found["sequence"].to_numpy() + past // each,
                              "offset": found["offset"].to_numpy() + past % each * length.to_numpy()})
 
-    placed = ranked.withColumn("place", place("length", F.col("before") + F.col("in_part")))
-    return unpacked(placed, {"sequence_id": F.col("place.sequence_id"), "offset": F.col("place.offset")})
+    placed = ranked.select("row", place("length", F.col("before") + F.col("in_part")).alias("place"))
+    return unpacked(rows.join(placed, "row"), {"sequence_id": F.col("place.sequence_id"), "offset": F.col("place.offset")})

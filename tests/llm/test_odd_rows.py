@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import io
+from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rallylytics.llm import (
@@ -61,6 +63,17 @@ def test_stages_run_one_after_the_other(spark, docs, tmp_path):
     assert packed == ({3, 5, 6, 7, 8, 10, 11, 12, None} if docs.count() else set())
 
 
+def test_packed_pieces_hold_the_token_ids(spark, docs, tmp_path):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
+    texts = docs.where("doc_id is not null").select("doc_id", "text", "lang", "source", "n_chars").distinct()
+    found = defaultdict(list)
+    for r in corpus_pipeline.packed_sequences(spark, texts, str(tmp_path)).collect():
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+    assert {doc: sum((ids for _, ids in sorted(own)), []) for doc, own in found.items()} == {
+        r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2] for r in texts.collect()}
+
+
 def test_vectors_and_turns(spark):
     vectors = [(1, None, 0), (2, [], 0), (3, [0.0, 0.0], 0), (4, [1.0, None], 0), (5, [float("nan"), 1.0], 0), (6, [1.0, 0.0], 0),
                (7, [2.0, 0.0], 0), (8, [1.0, 0.0], 0), (8, [1.0, 0.0], 0), (9, [1.0, 0.0, 0.0], 0), (None, [1.0, 0.0], 0)]

@@ -17,6 +17,8 @@ from rallylytics.llm.components import connected_components
 
 #: Expected number of equal words in the sketches of a linked pair; one is missed with a chance of about exp(-14).
 SURE = 14.0
+#: So many words at least keep all that two small sets share from falling on the words in which they differ.
+LEAST_WORDS = 32
 BLOCK = 2048
 
 
@@ -48,8 +50,9 @@ def bands(percent: int) -> list[tuple[int, int, int]]:
     """``least, most, words``: size bands, and how many words a sketch has in each.
 
     Sets of sizes a and b that link differ in (a + b)(1 - t) / (1 + t) shingles at most.
-    With more words than that, one word must be equal (pigeonhole). For large sets far
-    fewer do: the differing shingles fall on words at random and leave SURE of them equal.
+    With more words than that, one word must be equal (pigeonhole), but it may be empty in
+    both; LEAST_WORDS make that rare for small sets. For large sets far fewer words than
+    differences do: the differing shingles fall on words at random and leave SURE of them equal.
     """
     found, least, t = [], 1, percent / 100
     while least < 1 << 40:
@@ -58,7 +61,7 @@ def bands(percent: int) -> list[tuple[int, int, int]]:
         words, full = 1, differ + 3
         while words < full and words * math.exp(-differ / words) * (1 - math.exp(-least / words)) < SURE:
             words += 1 + words // 50
-        found.append((least, most, min(words, full) if differ else 0))
+        found.append((least, most, max(LEAST_WORDS, min(words, full)) if differ else 0))
         least = most + 1
     return found
 

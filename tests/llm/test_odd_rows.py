@@ -108,3 +108,13 @@ def test_sketch_distance_never_exceeds_the_difference():
         b = np.unique(np.append(a[changed:], a[:changed] + np.uint64(1)))
         bits = ngram_jaccard_join.fold([ngram_jaccard_join.parity_bits(a), ngram_jaccard_join.parity_bits(b)])
         assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
+
+
+def test_small_sets_at_the_limit_share_a_sketch_word():
+    rng, missed = np.random.default_rng(2), 0
+    sizes = [(a, b, same) for a in range(4, 21) for b in range(a, 21) for same in [-(-80 * (a + b) // 180)] if same <= a]
+    for a, b, same in sizes * 400:
+        tokens = ngram_jaccard_join.mix(rng.integers(0, 1 << 60, a + b - same).astype(np.uint64))
+        one, other = np.sort(tokens[:a]), np.sort(tokens[a - same:])
+        missed += not np.intersect1d(ngram_jaccard_join.sketch_words(one, 80), ngram_jaccard_join.sketch_words(other, 80)).size
+    assert missed == 0

@@ -118,3 +118,18 @@ def test_small_sets_at_the_limit_share_a_sketch_word():
         one, other = np.sort(tokens[:a]), np.sort(tokens[a - same:])
         missed += not np.intersect1d(ngram_jaccard_join.sketch_words(one, 80), ngram_jaccard_join.sketch_words(other, 80)).size
     assert missed == 0
+
+
+def test_every_part_of_a_long_conversation_has_the_scene(spark):
+    # The turns are made up for the test.
+    turns = [("a", 0, "system", "Scene."), *[("a", i, ("Ann", "Bo")[i % 2], f"words {i}") for i in range(1, 1200)],
+             *[("a", None, "Bo", f"aside {i}") for i in range(600)], ("b", 0, "system", "Other."), ("b", 700, "Ann", "late")]
+    made = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")
+    found = chat_perspectives.rotate_perspectives(made).where("assistant = 'Ann'").orderBy("conv_id", "part").collect()
+    long, short = [r for r in found if r.conv_id == "a"], [r for r in found if r.conv_id == "b"]
+    assert [r.n_turns for r in long] == [512, 512, 512, 264] and [r.n_turns for r in short] == [2]
+    scene = "<|im_start|>system\nScene.<|im_end|>\n"
+    assert all(r.text.count(scene) == 1 for r in long) and long[3].text.startswith(scene) and sum(r.text.count("words ") for r in long) == 1199
+    assert all(r.text[s.start : s.end].startswith("words ") for r in long for s in r.train)
+    by_size = chat_perspectives.rotate_perspectives(made, chars_per_part=1000).where("conv_id = 'a' and assistant = 'Ann'").collect()
+    assert len(by_size) > 4 and max(len(r.text) for r in by_size) < 10_000 and sum(r.n_turns for r in by_size) == 1800

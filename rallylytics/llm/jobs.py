@@ -17,6 +17,8 @@ from rallylytics.llm import (
     decontamination,
     embedding_neighbours,
     language_id,
+    license_rules,
+    license_scan,
     line_dedup,
     ngram_jaccard_join,
     quality_ranker,
@@ -109,3 +111,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses of every document, and where it names one of the best known families."""
+    families = license_rules.FAMILIES
+    found = license_scan.scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    named = F.filter("signatures", lambda s: s["pattern"].isin(*[license_scan.bounded(rule) for rule in families]))
+    labels = lambda signatures: F.array_distinct(F.transform(signatures, lambda s: s["label"]))
+    found = found.withColumn("named", named).withColumn("counting", F.filter("signatures", lambda s: s["counts"]))
+    return found.select(
+        "doc_id", "n_words",
+        F.aggregate("named", F.lit(0).cast("long"), lambda n, s: n + s["places"]).alias("n_base"),
+        F.array_min(F.transform("named", lambda s: s["first_word"])).alias("first_word"),
+        F.array_max(F.transform("named", lambda s: s["last_word"])).alias("last_word"),
+        F.array_join(F.array_sort(labels(F.col("named"))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(labels(F.col("named")), labels(F.col("counting")))), ",").alias("labels"),
+        F.coalesce(F.array_max(F.transform("counting", lambda s: s["confidence"])), F.lit(0.0)).alias("score"))

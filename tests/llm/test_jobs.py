@@ -203,6 +203,21 @@ def test_document_quality(spark, folder):
     assert (ranks[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum()) > 0.9
 
 
+def test_licensed_documents(spark, folder):
+    docs, expected = table(folder, "documents"), []
+    names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for doc, text in zip(docs.doc_id, docs.text):
+        words, at, labels = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER)), [], set()
+        for phrase, label in ((name.split(), label) for name, label in names.items()):
+            own = [i for i, word in enumerate(words) if word == phrase[0] and words[i : i + len(phrase)] == phrase]
+            at += own
+            labels |= {label for _ in own}
+        expected.append((doc, len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(labels))))
+    found = jobs.licensed_documents(spark, folder).collect()
+    assert sorted(map(repr, (tuple(r)[:6] for r in found))) == sorted(map(repr, expected))
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and (r.score > 0) == bool(r.labels) for r in found)
+
+
 def test_conversation_perspectives(spark, folder):
     turns = table(folder, "conversations").drop_duplicates()
     found = jobs.conversation_perspectives(spark, folder).toPandas()

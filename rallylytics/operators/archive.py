@@ -69,9 +69,12 @@ def archive_plays(lines_df: DataFrame) -> DataFrame:
     ).drop("roster", "_point_home_score", "_point_visiting_score")
 
 
-def archive_facts(lines_df: DataFrame, aliases: DataFrame | None) -> DataFrame:
+def archive_facts(
+    lines_df: DataFrame, aliases: DataFrame | None, crunch_rule: str = "literal", score_at: str = "end"
+) -> DataFrame:
     """Fact rows of archived files, keyed by ``(source_file, line_no)``, with match date and year."""
     facts = derive_facts(
-        archive_plays(lines_df), aliases, log_key="source_file", leading=("source_file", "match_date")
+        archive_plays(lines_df), aliases, log_key="source_file", leading=("source_file", "match_date"),
+        crunch_rule=crunch_rule, score_at=score_at,
     )
     return facts.withColumn("match_year", F.year("match_date")).select(*ARCHIVE_FACT_COLUMNS)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylytics.functions.metrics import count_where
-from rallylytics.operators.facts import crunch_zone
+from rallylytics.operators.facts import crunch_zone, score_before_rally
 
 RULES = ("literal", "symmetric")
 
@@ -17,14 +17,9 @@ def crunch_rule_comparison(plays: DataFrame, log_key: str = "source_file") -> Da
     Each attack is marked by both rules, with the score after its rally (``end``, null when
     the rally has no point record) and with the score before it (``start``, 0-0 in a new set).
     """
-    before = (
-        Window.partitionBy(log_key, "set_number").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
     score = F.struct(F.col("home_team_score").alias("home"), F.col("visiting_team_score").alias("visiting"))
-    last_score = F.last(F.when(F.col("point"), score), ignorenulls=True).over(before)
-    no_points = F.struct(F.lit(0).alias("home"), F.lit(0).alias("visiting"))
     attacks = (
-        plays.withColumn("start", F.coalesce(last_score, no_points))
+        plays.withColumn("start", score_before_rally(log_key))
         .withColumn("end", score)
         .where((F.col("skill") == "Attack") & F.col("team").isNotNull())
     )

@@ -64,20 +64,37 @@ def crunch_zone(
     raise ValueError(f"unknown crunch rule: {rule}")
 
 
+def score_before_rally(log_key: str) -> Column:
+    """``home, visiting``: the score of the set's last point before a record, 0-0 when there is none."""
+    earlier = Window.partitionBy(log_key, "set_number").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    score = F.struct(F.col("home_team_score").alias("home"), F.col("visiting_team_score").alias("visiting"))
+    no_points = F.struct(F.lit(0).alias("home"), F.lit(0).alias("visiting"))
+    return F.coalesce(F.last(F.when(F.col("point"), score), ignorenulls=True).over(earlier), no_points)
+
+
 def derive_facts(
     plays: DataFrame,
     aliases: DataFrame | None,
     log_key: str = "match_id",
     leading: tuple[str, ...] = (),
     crunch_rule: str = "literal",
+    score_at: str = "end",
 ) -> DataFrame:
     """Turn a play table into fact rows.
 
     ``log_key`` names the column that identifies one ordered log (``match_id`` for
     the live feed, ``source_file`` for archived files); windows are partitioned by
     it. ``leading`` columns are carried in front of the fact columns.
-    ``crunch_rule`` chooses the late-set flag (see ``crunch_zone``).
+    ``crunch_rule`` chooses the late-set flag (see ``crunch_zone``). ``score_at`` says
+    whether the scores, and what follows from them, are those after a row's rally (``end``) or
+    before it (``start``).
     """
+    if score_at not in ("start", "end"):
+        raise ValueError(f"unknown moment of the score: {score_at}")
+    if score_at == "start":
+        before = score_before_rally(log_key)
+        plays = plays.withColumn("_before", before).withColumns(
+            {"home_team_score": F.col("_before.home"), "visiting_team_score": F.col("_before.visiting")})
     by_line = Window.partitionBy(log_key).orderBy("line_no")
     skill = F.when(F.col("point"), F.lit("Point")).otherwise(F.col("skill"))
     with_neighbours = (

@@ -71,7 +71,7 @@ def validate_scout_files(scout_files: DataFrame) -> DataFrame:
     calls) from a window over the file, each line gets the list of its problems,
     and one explode turns the lists into findings.
     """
-    has_play_log = F.col("value").rlike(r"(?m)^ *\[3SCOUT\] *\r?$")
+    has_play_log = F.col("value").rlike("(?m)^\ufeff? *\\[3SCOUT\\] *\r?$")
     files = file_digests(
         scout_files,
         problem=F.when(F.col("value").rlike(r"^\s*$"), "empty").when(~has_play_log, "no_scout_section"),

@@ -1,10 +1,10 @@
 """Per-player attack, reception and serve reports with a ``Total`` row.
 
-Each report is one aggregation: ``rollup`` over ``(*by, player_name)`` yields the
-player rows and the team total in a single pass, with partial (map-side)
-aggregation before the shuffle, so a team that owns a large share of the rows
-only sends one partial count per task. Totals are sums of counts; ratios are
-computed after the rollup, so a total ratio is a ratio of sums.
+Each report counts per player first and then rolls these counts up over ``(*by,
+player_name)``, which adds the team total. A team that owns a large share of the rows
+only sends partial counts. Totals are sums of counts; ratios are
+computed after the rollup, so a total ratio is a ratio of sums. The rows may be facts
+or counts stored before (``selection_counts``); both give the same reports.
 
 The reports differ in when unnamed players leave: the attack report drops them
 before the total, the reception and serve reports after it (their ``Total`` can
@@ -23,16 +23,30 @@ from rallylytics.functions.metrics import as_percent, count_where, ratio, round_
 TOTAL = "Total"
 
 
-def _skill(name: str) -> Column:
-    return F.col("skill") == name
-
-
-def _grade(*symbols: str) -> Column:
-    return F.col("grade").isin(*symbols)
+# What is counted, and which facts count.
+COUNTS = {
+    "attack_attempts": "skill = 'Attack'",
+    "kills": "skill = 'Attack' AND grade = '#'",
+    "attack_errors": "skill = 'Attack' AND grade IN ('=', '/')",
+    "fbso_attempts": "fbso = 'attack'",
+    "fbso_kills": "fbso = 'attack' AND grade = '#'",
+    "reception_attempts": "skill = 'Reception'",
+    "reception_errors": "skill = 'Reception' AND grade = '='",
+    "reception_positive": "skill = 'Reception' AND grade IN ('#', '+')",
+    "reception_ok": "skill = 'Reception' AND grade = '!'",
+    "reception_negative": "skill = 'Reception' AND grade = '-'",
+    "reception_overpass": "skill = 'Reception' AND grade = '/'",
+    "side_outs": "skill = 'Reception' AND so",
+    "serve_attempts": "skill = 'Serve'",
+    "serve_errors": "skill = 'Serve' AND grade = '='",
+    "serve_aces": "skill = 'Serve' AND grade = '#'",
+    "ps": "skill = 'Serve' AND bp",
+}
 
 
-def _first_ball() -> Column:
-    return F.col("fbso") == "attack"
+def count_of(rows: DataFrame, name: str) -> Column:
+    """The count ``name`` of a group: of facts, or summed up where ``rows`` already holds counts."""
+    return (F.sum(name) if name in rows.columns else count_where(F.expr(COUNTS[name]))).alias(name)
 
 
 # Column headings shown to users, keyed by the report's column names.
@@ -63,14 +77,16 @@ DISPLAY_NAMES = {
 PERCENT_COLUMNS = ("kill_pct", "fbso_kill_pct", "mod_so_pct", "ps_pct")
 
 
-def _with_totals(
-    selected: DataFrame, by: Sequence[str], counts: Sequence[Column], names_before_total: bool
-) -> DataFrame:
-    """Counts per ``(*by, player_name)`` plus one total per ``by`` group, marked ``Total``."""
+def _with_totals(selected: DataFrame, by: Sequence[str], counts: Sequence[str], names_before_total: bool) -> DataFrame:
+    """Counts per ``(*by, player_name)`` plus one total per ``by`` group, marked ``Total``.
+
+    Players are counted first, so only their counts are copied for the totals.
+    """
     rows = selected.where(F.col("player_name").isNotNull()) if names_before_total else selected
+    players = rows.groupBy(*by, "player_name").agg(*[count_of(rows, name) for name in counts])
     groupings = [F.grouping(b).alias(f"_group_{b}") for b in by]
-    rolled = rows.rollup(*by, "player_name").agg(
-        *counts, F.grouping("player_name").alias("_is_total"), *groupings
+    rolled = players.rollup(*by, "player_name").agg(
+        *[F.sum(name).alias(name) for name in counts], F.grouping("player_name").alias("_is_total"), *groupings
     )
     for b in by:
         rolled = rolled.where(F.col(f"_group_{b}") == 0).drop(f"_group_{b}")
@@ -93,13 +109,7 @@ def attack_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Ratios are rounded to 3 decimals, halves to even; a player with no first-ball
     attempt has a null first-ball kill rate.
     """
-    counts = [
-        count_where(_skill("Attack")).alias("attack_attempts"),
-        count_where(_skill("Attack") & _grade("#")).alias("kills"),
-        count_where(_skill("Attack") & _grade("=", "/")).alias("errors"),
-        count_where(_first_ball()).alias("fbso_attempts"),
-        count_where(_first_ball() & _grade("#")).alias("fbso_kills"),
-    ]
+    counts = ["attack_attempts", "kills", "attack_errors", "fbso_attempts", "fbso_kills"]
     report = _with_totals(selected, by, counts, names_before_total=True)
     report = (
         report.withColumn("kill_pct", round_half_even(ratio(F.col("kills"), F.col("attack_attempts"))))
@@ -108,7 +118,7 @@ def attack_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         .withColumn(
             "attack_eff",
-            round_half_even(ratio(F.col("kills") - F.col("errors"), F.col("attack_attempts"))),
+            round_half_even(ratio(F.col("kills") - F.col("attack_errors"), F.col("attack_attempts"))),
         )
     )
     columns = ["player", "attack_attempts", "fbso_attempts", "kill_pct", "fbso_kill_pct", "attack_eff"]
@@ -118,16 +128,11 @@ def attack_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def reception_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reception grade counts and side-out rate after reception per player."""
     counts = [
-        count_where(_skill("Reception")).alias("reception_attempts"),
-        count_where(_skill("Reception") & _grade("=")).alias("reception_errors"),
-        count_where(_skill("Reception") & _grade("#", "+")).alias("reception_positive"),
-        count_where(_skill("Reception") & _grade("!")).alias("reception_ok"),
-        count_where(_skill("Reception") & _grade("-")).alias("reception_negative"),
-        count_where(_skill("Reception") & _grade("=")).alias("reception_aced"),
-        count_where(_skill("Reception") & _grade("/")).alias("reception_overpass"),
-        count_where(_skill("Reception") & F.col("so")).alias("side_outs"),
+        "reception_attempts", "reception_errors", "reception_positive", "reception_ok", "reception_negative",
+        "reception_overpass", "side_outs",
     ]
     report = _with_totals(selected, by, counts, names_before_total=False)
+    report = report.withColumn("reception_aced", F.col("reception_errors"))
     report = report.withColumn("mod_so_pct", ratio(F.col("side_outs"), F.col("reception_attempts")))
     columns = [
         "player", "reception_attempts", "reception_errors", "reception_positive", "reception_ok",
@@ -138,12 +143,7 @@ def reception_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def serve_report(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Serve attempts, errors, aces, break points won on serve and break-point rate per player."""
-    counts = [
-        count_where(_skill("Serve")).alias("serve_attempts"),
-        count_where(_skill("Serve") & _grade("=")).alias("serve_errors"),
-        count_where(_skill("Serve") & _grade("#")).alias("serve_aces"),
-        count_where(_skill("Serve") & F.col("bp")).alias("ps"),
-    ]
+    counts = ["serve_attempts", "serve_errors", "serve_aces", "ps"]
     report = _with_totals(selected, by, counts, names_before_total=False)
     report = report.withColumn("ps_pct", ratio(F.col("ps"), F.col("serve_attempts")))
     columns = ["player", "serve_attempts", "serve_errors", "serve_aces", "ps", "ps_pct"]
@@ -157,8 +157,8 @@ def serve_points(selected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     players who never served included (they sit at 0, 0).
     """
     return selected.groupBy(*by, "match_id", "player_name").agg(
-        count_where(_skill("Serve") & F.col("bp")).alias("serve_break_points"),
-        count_where(_skill("Serve")).alias("serve_attempts"),
+        count_of(selected, "ps").alias("serve_break_points"),
+        count_of(selected, "serve_attempts"),
     )
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rallylytics.operators.reports import COUNTS, count_of
+
 
 def _member(column: str, values: Sequence | None) -> Column:
     col = F.col(column)
@@ -74,6 +76,18 @@ def rotation_facet(facts: DataFrame, team: str, opponents: Sequence[str] | None
     )
 
 
+def selection_counts(facts: DataFrame) -> DataFrame:
+    """All counts of the reports for each match, player and combination of values a user can select.
+
+    Counts add up: a selection of these rows gives the same reports and serve points as the
+    same selection of facts, from a table that grows with matches and players, not with touches.
+    Unknown values have rows of their own, and so have players without any counted touch.
+    """
+    return facts.groupBy("match_id", "team", "opponent", "team_rotation", "crunch_zone", "player_name").agg(
+        *[count_of(facts, name) for name in COUNTS]
+    )
+
+
 def selection_choices(facts: DataFrame) -> DataFrame:
     """Every combination of team, opponent and own rotation that occurs, unknown ones included.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylytics.operators import feed, match_flow, team_stats
+from rallylytics.operators.adjusted_rates import kills_above_expected, opponent_adjusted_rates
 from rallylytics.operators.name_suggestions import suggest_aliases
 from rallylytics.operators.rally_value import player_rally_value
 from rallylytics.plans.live import build_current_log, build_live_facts
@@ -187,3 +188,11 @@ def player_alias_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFr
         tables.play_log(spark, tables_dir),
         tables.player_aliases(spark, tables_dir),
     )
+
+
+def opponent_adjusted_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opponent_adjusted_rates(build_live_facts(spark, tables_dir))
+
+
+def kills_above_expected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kills_above_expected(build_live_facts(spark, tables_dir))

@@ -97,7 +97,8 @@ def player_identity_clusters_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def build_archive_facts(
-    spark: SparkSession, tables_dir: str, teams: list[str] | None = None
+    spark: SparkSession, tables_dir: str, teams: list[str] | None = None,
+    crunch_rule: str = "literal", score_at: str = "end",
 ) -> DataFrame:
     """Archive facts; with ``teams``, only files that can involve those teams are parsed.
 
@@ -109,7 +110,8 @@ def build_archive_facts(
     if teams:
         mentions = [F.col("value").contains(team) for team in teams]
         uploads = uploads.where(reduce(lambda a, b: a | b, mentions))
-    return archive_facts(st.lines(st.by_file(uploads)), tables.player_aliases(spark, tables_dir))
+    aliases = tables.player_aliases(spark, tables_dir)
+    return archive_facts(st.lines(st.by_file(uploads)), aliases, crunch_rule, score_at)
 
 
 def ingest_scout_files_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

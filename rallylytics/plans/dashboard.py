@@ -20,7 +20,7 @@ from rallylytics.operators.reports import (
     serve_points,
     serve_report,
 )
-from rallylytics.operators.selection import select_facts, selection_choices
+from rallylytics.operators.selection import select_facts, selection_choices, selection_counts
 from rallylytics.operators.trend import loess
 from rallylytics.plans.archive import build_archive_facts, ingest_scout_files_job
 from rallylytics.plans.storage import write_table
@@ -51,6 +51,12 @@ def archive_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_tables(ingest_scout_files_job(spark, tables_dir))
 
 
+def dashboard_selection_counts_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store (in ``path``) the counts that answer every selection of the dashboard, most selective column first."""
+    counts = selection_counts(build_archive_facts(spark, tables_dir))
+    return write_table(counts, "selection_counts", sort_by=("team", "opponent", "match_id"), path=path)
+
+
 def archive_selection_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection_choices(build_archive_facts(spark, tables_dir))
 

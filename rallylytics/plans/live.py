@@ -42,14 +42,16 @@ def build_current_log(
 
 
 def build_live_facts(
-    spark: SparkSession, tables_dir: str, teams: list[str] | None = None
+    spark: SparkSession, tables_dir: str, teams: list[str] | None = None,
+    crunch_rule: str = "literal", score_at: str = "end",
 ) -> DataFrame:
     """Fact rows of the current live log, with rally context and normalised names.
 
     With ``teams``, only matches those teams play in are read (a filter the scan applies).
     """
     return derive_facts(
-        build_current_log(spark, tables_dir, teams), tables.player_aliases(spark, tables_dir), "match_id"
+        build_current_log(spark, tables_dir, teams), tables.player_aliases(spark, tables_dir), "match_id",
+        crunch_rule=crunch_rule, score_at=score_at,
     )
 
 

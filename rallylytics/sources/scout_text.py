@@ -353,8 +353,8 @@ def first_match_row(text: Column) -> Column:
 
     A narrow expression on the file text: no split into lines, no shuffle.
     """
-    row = F.regexp_extract(text, r"(?m)^\[3MATCH\] *\r?\n(?:[ \t]*\r?\n)*([^\r\n]*)", 1)
-    return F.when(text.rlike(r"(?m)^\[3MATCH\] *\r?$"), row)
+    row = F.regexp_extract(text, r"(?m)^ *\[3MATCH\] *\r?\n(?:[ \t]*\r?\n)*([^\r\n]*)", 1)
+    return F.when(text.rlike(r"(?m)^ *\[3MATCH\] *\r?$"), row)
 
 
 def match_number(text: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from table_compare import assert_same_rows
 from rallylytics.functions.names import display_name
 from rallylytics.operators.identity import identity_clusters
+from rallylytics.operators.quality import duplicate_files, validate_scout_files
 from rallylytics.plans import archive as jobs
 from rallylytics.plans import archive_sql as sql
 from rallylytics.sources import scout_text as st
@@ -110,3 +111,13 @@ def test_file_with_only_a_byte_order_mark_has_no_play_log(spark):
     )
     found = {(r["source_file"], r["line_no"], r["problem"]) for r in validate_scout_files(files).collect()}
     assert found == {("bom.dvw", None, "no_scout_section")}
+
+
+def test_headers_are_found_after_a_byte_order_mark_or_spaces(spark):
+    # Made-up files: the only section starts right after the mark; a match header stands behind spaces.
+    texts = {"mark.dvw": "\ufeff[3SCOUT]\n*p01:00\n", "spaces.dvw": "  [3MATCH]\n01/02/2025;;;;;;;7;\n[3SCOUT]\n"}
+    texts["copy.dvw"] = texts["spaces.dvw"]
+    files = spark.createDataFrame([(n, datetime(2025, 1, 1), t) for n, t in texts.items()], "source_file string, modified_at timestamp, value string")
+    found = {tuple(r) for r in validate_scout_files(files).collect()}
+    assert found == {("spaces.dvw", None, "duplicate_content")}
+    assert {r["match_number"] for r in duplicate_files(files).collect()} == {"7"}

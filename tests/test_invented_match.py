@@ -2,8 +2,8 @@
 
 The match text below is made up for the test: the last eight rallies of a set
 from 20-20 between two invented teams. Home jersey 9 is missing from the roster
-on purpose, one attack follows an overpass, one set call and one attack
-combination are not declared in the file.
+on purpose, one attack comes after the other side's reception, one set call and one
+attack combination are not declared in the file.
 """
 
 from __future__ import annotations
@@ -60,11 +60,13 @@ PLAYS = [
     ("*P01", "", LINEUP_B, 30), ("*z3", "", LINEUP_B, 30),
     ("*03SQ#~~~15A~~~+1", "", LINEUP_B, 30), ("a03RQ=~~~15AL~~-1F", "", LINEUP_B, 31),
     ("*p22:20", "", LINEUP_B, 31),
-    ("*03SQ+~~~16B~~~+2", "", LINEUP_B, 50), ("a03RQ-~~~16BR~~-2F", "", LINEUP_B, 51),
-    ("a01EO-~~~~8D~~~-2", "", LINEUP_B, 52), ("*02AO#~~~87BT1~+2B", "", LINEUP_B, 53),
-    ("*p23:20", "", LINEUP_B, 54),
-    ("*03SM/~~~17A~~~+3", "", LINEUP_B, 70), ("a02RM/~~~17AM~~-3B", "", LINEUP_B, 71),
-    ("*01AO#~~~38AH0~+3F", "", LINEUP_B, 72), ("*p24:20", "", LINEUP_B, 73),
+    ("*03SM!~~~61C~~~+2", "", LINEUP_B, 40), ("a01RM#~~~61CM~~-2", "", LINEUP_B, 42),
+    ("a03EQ#K7C~3D~~~-2", "", LINEUP_B, 43), ("a02AQ-X1~34CS1~-2", "", LINEUP_B, 44),
+    ("*01DQ+~~~34C~~~+2", "", LINEUP_B, 45), ("*03EH+~~~~4A~~~+2", "", LINEUP_B, 46),
+    ("*02AH#~~~45CT2~+2", "", LINEUP_B, 48), ("*p23:20", "", LINEUP_B, 49),
+    ("*03SQ/~~~19D~~~+3", "", LINEUP_B, 64), ("a02RQ/~~~19DW~~-3", "", LINEUP_B, 65),
+    ("*02ET+K1B~2C~~~+3", "", LINEUP_B, 66), ("*01AT#~~~21AH1~+3", "", LINEUP_B, 68),
+    ("*p24:20", "", LINEUP_B, 68),
     ("*03SQ=~~~13B~~~+4", "", LINEUP_B, 90), ("ap24:21", "", LINEUP_B, 90),
     ("*c05:09", "", "1;0;0;1;{t};;", 100), ("az2", "", LINEUP_C, 110),
     ("a03SQ!~~~55C~~~-3", "", LINEUP_C, 110), ("*09RQ!~~~55CW~~+3F", "", LINEUP_C, 111),
@@ -105,17 +107,17 @@ def test_counts(spark, facts):
     files = spark.createDataFrame(
         [("m.dvw", datetime(2024, 3, 15), match_text())], "source_file string, modified_at timestamp, value string"
     )
-    assert st.play_records(st.lines(files)).count() == 46
-    assert facts.count() == 37
+    assert st.play_records(st.lines(files)).count() == 50
+    assert facts.count() == 41
     assert facts.where(F.col("skill") == "Point").count() == 8
 
 
 def test_attack_report(facts):
     report = _rows(attack_report(select_facts(facts, ["Harbor"])))
     assert report == {
-        "Anna Marin": (1, 0, 1.0, None, 1.0),
+        "Anna Marin": (1, 1, 1.0, 1.0, 1.0),
         "Joy Okafor": (2, 1, 0.5, 0.0, 0.0),
-        "Mila De Vries": (1, 1, 1.0, 1.0, 1.0),
+        "Mila De Vries": (1, 0, 1.0, None, 1.0),
         "Total": (4, 2, 0.75, 0.5, 0.5),
     }
 
@@ -154,7 +156,7 @@ def test_crunch_zone_by_rally(facts):
 
 def test_attack_set_calls(facts):
     calls = [r["atk_set_call"] for r in facts.where(F.col("skill") == "Attack").orderBy("line_no").collect()]
-    assert calls == [None, "K1", None, None, "K7", "K1"]
+    assert calls == [None, "K1", "K7", None, "K1", "K7", "K1"]
 
 
 @pytest.mark.parametrize("line_end,bom", [("\r\n", False), ("\n", True), ("\r\n", True)])
@@ -185,3 +187,20 @@ def test_unfinished_rally_has_no_outcome(spark):
     facts = archive_facts(st.lines(files), None)
     final_serve = facts.where(F.col("skill") == "Serve").orderBy(F.col("line_no").desc()).first()
     assert final_serve["point_won_by"] is None and final_serve["bp"] is None
+
+
+def test_scores_before_the_rally(spark):
+    """The fifth rally ends 24:21, so its serve is hit at 24:20; the first one has no point before it."""
+    files = spark.createDataFrame(
+        [("m.dvw", datetime(2024, 3, 15), match_text())], "source_file string, modified_at timestamp, value string"
+    )
+    facts = archive_facts(st.lines(files), None, score_at="start")
+    serves = facts.where(F.col("skill") == "Serve").orderBy("line_no").select(
+        "home_team_score", "visiting_team_score", "score_diff", "crunch_zone"
+    )
+    assert [tuple(r) for r in serves.collect()] == [
+        (0, 0, 0, False), (21, 20, 1, False), (22, 20, 2, True), (23, 20, 3, True), (24, 20, 4, False),
+        (24, 21, -3, True), (24, 22, -2, True), (24, 23, -1, True),
+    ]
+    with pytest.raises(ValueError, match="moment"):
+        archive_facts(st.lines(files), None, score_at="now")

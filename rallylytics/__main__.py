@@ -20,12 +20,12 @@ from pyspark.sql import SparkSession
 
 from rallylytics.operators.reports import attack_report, reception_report, serve_points, serve_report
 from rallylytics.operators.selection import select_facts
-from rallylytics.plans import analytics, archive, dashboard, live
+from rallylytics.plans import analytics, archive, dashboard, live, refresh
 
-JOB_MODULES = (live, archive, analytics, dashboard)
+JOB_MODULES = (live, archive, analytics, dashboard, refresh)
 REPORTS = {"attack": attack_report, "reception": reception_report, "serve": serve_report, "points": serve_points}
 #: Jobs that lay out their own table in the folder they are given.
-STORED_BY_JOB = ("ingest_scout_files", "dashboard_selection_counts")
+STORED_BY_JOB = ("ingest_scout_files", "dashboard_selection_counts", "refresh_archive_facts")
 
 
 def available_jobs() -> dict:

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rallylytics.operators import feed, match_flow, team_stats
 from rallylytics.operators.adjusted_rates import kills_above_expected, opponent_adjusted_rates
 from rallylytics.operators.name_suggestions import suggest_aliases
+from rallylytics.operators.possessions import possession_win_chances
+from rallylytics.operators.rally_patterns import rally_patterns
 from rallylytics.operators.rally_value import player_rally_value
+from rallylytics.operators.rate_intervals import team_rate_intervals
 from rallylytics.plans.live import build_current_log, build_live_facts
 from rallylytics.plans.storage import write_table
 from rallylytics.sources import tables
@@ -196,3 +199,15 @@ def opponent_adjusted_rates_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def kills_above_expected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kills_above_expected(build_live_facts(spark, tables_dir))
+
+
+def possession_win_chances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return possession_win_chances(build_current_log(spark, tables_dir))
+
+
+def rally_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rally_patterns(build_current_log(spark, tables_dir))
+
+
+def team_rate_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_rate_intervals(build_live_facts(spark, tables_dir))

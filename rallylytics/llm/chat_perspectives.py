@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from rallylytics.llm.common import stored
 
 
+def _plain(text: Column) -> Column:
+    """A text in which no mark of the format is left whole."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def _say(role: Column, name: Column, text: Column) -> tuple[Column, Column]:
-    """The opening and the content of one message; marks of the format inside a text are split up."""
-    opening = F.concat(F.lit("<|im_start|>"), role, F.when(name.isNotNull(), F.concat(F.lit(" name="), name)).otherwise(F.lit("")), F.lit("\n"))
-    return opening, F.concat(F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>"))
+    """The opening and the content of one message. A name stays on its line: control characters become spaces."""
+    shown = _plain(F.regexp_replace(name, r"[\p{Cntrl}\u2028\u2029]+", " "))
+    opening = F.concat(F.lit("<|im_start|>"), role, F.coalesce(F.concat(F.lit(" name="), shown), F.lit("")), F.lit("\n"))
+    return opening, F.concat(_plain(F.coalesce(text, F.lit(""))), F.lit("<|im_end|>"))
 
 
 def _in_parts(said: DataFrame, turns_per_part: int, chars_per_part: int) -> DataFrame:

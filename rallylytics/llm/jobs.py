@@ -25,6 +25,7 @@ from rallylytics.llm import (
     sequence_packing,
     warc_archive,
 )
+from rallylytics.llm.common import stored
 from rallylytics.session import fresh_path, shared_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -47,8 +48,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four fifths of the ids."""
     docs = read(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False)))
     model = quality_ranker.fit_table(docs, read(spark, folder, "labels").where(fold_of("doc_id", 5) != 0))
-    scored = quality_ranker.score_quality(docs, model)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored = stored(quality_ranker.score_quality(docs, model).select("doc_id", "held_out", "score"), "quality-scores")
+    return quality_ranker.mark_best(scored, 0.5, mark="better_half").select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "better_half")
 
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +103,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal size in bytes."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return balanced_shards.assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    dealt = balanced_shards.assign_shards(read(spark, folder, "documents").select("doc_id", "text"))
+    return dealt.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

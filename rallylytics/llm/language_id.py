@@ -84,21 +84,23 @@ class LanguageModel:
         return [self.languages[i] if k else UNKNOWN for i, k in zip(best, lettered)], score
 
 
-def fit(labelled: DataFrame, text_col: str, lang_col: str, most_rows: int = 4000) -> LanguageModel:
+def fit(labelled: DataFrame, text_col: str, lang_col: str, id_col: str = "doc_id", most_rows: int = 4000) -> LanguageModel:
     """Count the 3-grams of each language over at most about ``most_rows`` of its texts.
 
-    The rows are drawn by a hash of the text, so the model is the same on every run.
+    The rows are drawn by a hash of id and text, so the model is the same on every run, and
+    copies of a common text are drawn one by one.
     Rows without text or language teach nothing; each task sends one count per bucket
     and language.
     """
     bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
+                           F.xxhash64(id_col, text_col).alias("draw")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, most_rows / sizes[lang]))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros((len(languages), BUCKETS + 1), np.int64)

@@ -124,7 +124,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     return unpacked(packed(docs).withColumn("found", score(field(text_col))), {"score": F.col("found")})
 
 
-def keep_best(scored: DataFrame, share: float, score_col: str = "score", accuracy: int = 10_000) -> DataFrame:
-    """The best ``share`` of the rows by score, to within 1 / ``accuracy``; ties at the limit all stay."""
+def mark_best(scored: DataFrame, share: float, score_col: str = "score", mark: str = "best", accuracy: int = 10_000) -> DataFrame:
+    """``scored`` with ``mark``: whether a row is in the best ``share`` by score, to within 1 / ``accuracy``.
+
+    Ties at the limit are all in. A row without a score is not, and has no part in the limit.
+    """
     limit = scored.agg(F.percentile_approx(score_col, 1 - share, accuracy)).first()[0]
-    return scored.where(F.col(score_col) >= F.lit(limit))
+    return scored.withColumn(mark, F.coalesce(F.col(score_col) >= F.lit(limit).cast("double"), F.lit(False)))

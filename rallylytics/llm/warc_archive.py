@@ -12,21 +12,15 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylytics.llm.common import bound_batches, stored
+from rallylytics.llm.common import bound_batches, open_folder, stored
 
 READ_BYTES = 1 << 20
 RECORDS = "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system (local, HDFS or an object store) and the path in it that a URI names."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
-
-
 def record(page_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One gzip member: a response with its payload, or a revisit with the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -130,8 +124,9 @@ def write_archives(
 def read_archives(files: DataFrame, with_payload: bool = True, batch_bytes: int = 16 << 20) -> DataFrame:
     """The records of the archives in ``files.path``: RECORDS, revisits without payload.
 
-    Each file is read once from front to back, a block at a time; every record's frame
-    and digests are checked, and a damaged archive fails the job.
+    Each file is read once from front to back, a block at a time, by a task of its own; every
+    record's frame and digests are checked, and a damaged archive fails the job. An empty id is
+    null again. No archives give no records.
     """
     schema = RECORDS if with_payload else RECORDS.rpartition(",")[0]
     names = [part.split()[0] for part in schema.split(", ")]
@@ -151,4 +146,5 @@ def read_archives(files: DataFrame, with_payload: bool = True, batch_bytes: int
                         rows, held = [], 0
                 yield pd.DataFrame(rows, columns=names)
 
-    return files.select("path").repartition("path").mapInPandas(read, schema)
+    # With a number of partitions, adaptive execution doesn't merge these few small rows into one task.
+    return files.select("path").repartition(max(1, files.count())).mapInPandas(read, schema)

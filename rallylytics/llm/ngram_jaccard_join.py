@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylytics.llm.common import bound_batches, field, packed, stored, unpacked
@@ -160,6 +160,27 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
         compare, "key long, a long, b long")
 
 
+def _block(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "node"), F.col("blocks"))
+
+
+def dealt_twice(shared: DataFrame) -> DataFrame:
+    """The members of each group in blocks ``i``; those of a large group once more in other blocks (``j`` = 1).
+
+    Near copies are joined within each block, and the second dealing joins the blocks, so a
+    group of any size costs two rows a member.
+    """
+    dealings = [F.struct(_block(seed).alias("i"), F.lit(seed).cast("long").alias("j")) for seed in (0, 1)]
+    return shared.select("key", "node", F.inline(F.when(F.col("blocks") > 1, F.array(*dealings)).otherwise(F.array(dealings[0]))))
+
+
+def block_pairs(shared: DataFrame) -> DataFrame:
+    """The members of each group once for every pair of blocks ``i``, ``j`` that theirs is part of."""
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    rows = shared.withColumn("own", _block(0)).select("key", "node", "label", "own", every)
+    return rows.select("key", "node", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets really reach the similarity."""
     return (pairs.join(tokens.toDF("a", "ta"), "a").join(tokens.toDF("b", "tb"), "b")
@@ -178,9 +199,10 @@ def link_similar(
     Equal sets are merged first. Each remaining set gets a parity sketch; sets of similar
     size that share a word of it are compared by finer sketches, whose Hamming distance
     never exceeds the true difference. Of each such group only a spanning forest of the
-    closest pairs is verified on the full sets. Where a pair fails, the remaining pairs
-    between different components are verified too, so no link is lost; a group of
-    thousands of near copies never gives all its pairs. Large groups are compared in blocks.
+    closest pairs is verified on the full sets, in large groups of each block of members, in
+    two ways of dealing them to blocks. Where a group is not one component after that, and a pair
+    failed or there are several blocks, the remaining pairs between different components are
+    verified too, so no link is lost; thousands of near copies never give all their pairs.
 
     Texts without words have an empty set and link with nothing. Rows that share an id
     count as one document with several texts. Rows without an id get no component.
@@ -208,20 +230,20 @@ def link_similar(
     keyed = sets.select("node", F.explode("keys").alias("key"))
     groups = (keyed.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")).where("size > 1")
               .groupBy("size", "who").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    blocked = keyed.join(groups, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))).select(
-        "key", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    members = stored(blocked.select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-                     .join(sets.select("node", "n", "bits"), "node"), "members")
+    shared = stored(keyed.join(groups, "key"), "shared-words")
+    sketches = sets.select("node", "n", "bits")
 
-    tried = stored(_candidates(members, percent), "pairs")
+    tried = stored(_candidates(dealt_twice(shared).join(sketches, "node"), percent), "pairs")
     involved = tried.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # The number of involved documents grows with the corpus, so their ids are never broadcast.
     tokens = stored(plain.join(involved.hint("merge"), "id").select("id", tokens_of("text").alias("t")), "tokens")
     links = stored(_verified(tried.select("a", "b").distinct(), tokens, percent), "links")
-    failed = tried.join(links, ["a", "b"], "left_anti").select("key").distinct()
-    label = connected_components(links)
-    open_groups = members.join(failed, "key").join(label.toDF("node", "label"), "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
+    failed = tried.join(links, ["a", "b"], "left_anti").select("key").distinct().withColumn("failed", F.lit(True))
+    label = connected_components(links).toDF("node", "label")
+    labelled = shared.join(label, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = labelled.groupBy("key").agg(F.max("blocks").alias("most"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    open_keys = apart.join(failed, "key", "left").where("failed or most > 1").select("key")
+    open_groups = block_pairs(labelled.join(open_keys, "key")).join(sketches, "node")
     more = stored(_candidates(open_groups, percent).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     extra = _verified(more, tokens, percent)  # a set that may link with any other is in a tree, so its tokens are there
     label = connected_components(links.union(extra))

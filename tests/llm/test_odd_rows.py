@@ -187,3 +187,17 @@ def test_many_passes_find_what_one_finds(spark):
     items = spark.createDataFrame([(i, " ".join(words[i : i + 25])) for i in range(0, 370, 40)], "item_id long, text string")
     once, often = (sorted(map(repr, decontamination.mark_benchmark_passages(docs, items, most_bytes=size).collect())) for size in (1 << 20, 40_000))
     assert once == often and any("items=['0'" in row for row in once)
+
+
+def test_large_groups_of_near_copies_cost_two_rows_a_member(spark, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard_join, "BLOCK", 16)
+    dealt, own = [], ngram_jaccard_join.dealt_twice
+    monkeypatch.setattr(ngram_jaccard_join, "dealt_twice", lambda shared: dealt.append((shared, own(shared))) or dealt[-1][1])
+    monkeypatch.setattr(ngram_jaccard_join, "block_pairs", lambda shared, of=ngram_jaccard_join.block_pairs: dealt.append((shared, of(shared))) or dealt[-1][1])
+    # Two groups of copies that differ from each other in one word at the end, and one text of each half that links with neither.
+    base = [[f"{c}{i}" for i in range(120)] for c in "ab"]
+    texts = [(i, " ".join([*base[i % 2], f"own{i}"])) for i in range(800)] + [(900 + k, " ".join(base[k][:60])) for k in (0, 1)]
+    found = ngram_jaccard_join.link_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 2 if i < 800 else i for i, _ in texts}
+    (shared, members), (_, pairs) = dealt
+    assert shared.agg(F.max("blocks")).first()[0] > 20 and members.count() <= 2 * shared.count() and pairs.count() < shared.count()

@@ -15,6 +15,7 @@ from rallylytics.operators.possessions import possession_win_chances
 from rallylytics.operators.rally_patterns import rally_patterns
 from rallylytics.operators.rally_value import player_rally_value
 from rallylytics.operators.rate_intervals import team_rate_intervals
+from rallylytics.operators.set_chances import set_win_chances
 from rallylytics.plans.live import build_current_log, build_live_facts
 from rallylytics.plans.storage import write_table
 from rallylytics.sources import tables
@@ -211,3 +212,7 @@ def rally_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_rate_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_rate_intervals(build_live_facts(spark, tables_dir))
+
+
+def set_win_chances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return set_win_chances(build_live_facts(spark, tables_dir))

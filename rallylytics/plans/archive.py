@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylytics.operators.archive import archive_facts
+from rallylytics.operators.court_effect import player_on_court_effect
 from rallylytics.operators.identity import id_spellings, identity_clusters
 from rallylytics.operators.quality import duplicate_files, validate_scout_files
 from rallylytics.operators.rally import with_rally_ids
@@ -175,6 +176,10 @@ def archive_season_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def player_on_court_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_on_court_effect(tables.scout_files(spark, tables_dir), tables.player_aliases(spark, tables_dir))
+
+
 def duplicate_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_files(tables.scout_files(spark, tables_dir))
 

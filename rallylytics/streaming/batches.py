@@ -56,8 +56,10 @@ def read_batches(spark: SparkSession, root: str, subfolders: list[str] | None =
     paths = [f"{root}/{sub}" for sub in subfolders] if subfolders is not None else [root]
     try:
         return spark.read.option("basePath", root).parquet(*paths)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it yet
+            return None
+        raise
 
 
 def latest_per_key(rows: DataFrame, touched: DataFrame, key: list[str], unique: list[str]) -> DataFrame:

@@ -12,18 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Number of hash buckets the live log store is partitioned by: a micro-batch
-# reads only the buckets of the matches it touched.
-MATCH_BUCKETS = 64
-
-
-def match_bucket(match_id: Column) -> Column:
-    return F.pmod(F.xxhash64(match_id), F.lit(MATCH_BUCKETS)).cast("int")
-
-
 def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write one micro-batch's rows to a new attempt folder of ``batch_id``."""
     path = f"{root}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
@@ -34,18 +25,17 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[st
     return path
 
 
-def append_bucketed(df: DataFrame, root: str, batch_id: int, bucket: str) -> None:
-    """Append one micro-batch's rows as ``<root>/bucket=<b>/batch_id=<k>/attempt=<id>``.
+def append_by_day(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one micro-batch's rows as ``<root>/day=<day>/batch_id=<k>/attempt=<id>``.
 
-    Bucket-first folders let a later batch list and read only the buckets it needs.
+    Day-first folders let a later batch list and read only the days it needs.
     Append mode only adds new folders; nothing is replaced.
     """
-    attempt = f"a{uuid.uuid4().hex}"
     (
         df.withColumn("batch_id", F.lit(batch_id))
-        .withColumn("attempt", F.lit(attempt))
+        .withColumn("attempt", F.lit(f"a{uuid.uuid4().hex}"))
         .write.mode("append")
-        .partitionBy(bucket, "batch_id", "attempt")
+        .partitionBy("day", "batch_id", "attempt")
         .parquet(root)
     )
 

@@ -3,10 +3,10 @@
 The feed (``play_log`` messages) is read with Structured Streaming. Each
 micro-batch, in ``foreachBatch``:
 
-1. appends its messages (resends within the batch collapsed) to a log store
-   partitioned by match bucket;
-2. finds the matches the batch touched, reads their stored messages (only their
-   buckets) and merges them into the current log with the batch operator
+1. finds the matches it touches, each with its day: the scouting date of the match's
+   first batch, which stays the same however late or after midnight later messages are;
+2. appends its messages (resends within the batch collapsed) to a log partitioned by
+   that day, reads the touched matches back (only their days) and merges them into the current log with the batch operator
    ``current_log`` - a correction replaces its record whatever order it arrived in;
 3. recomputes each view for those matches with the batch operators and appends
    the result, tagged with the batch id.
@@ -31,9 +31,8 @@ from rallylytics.operators.facts import derive_facts
 from rallylytics.session import cut_lineage
 from rallylytics.streaming.batches import (
     append_batch,
-    append_bucketed,
+    append_by_day,
     latest_per_key,
-    match_bucket,
     read_batches,
 )
 
@@ -96,17 +95,17 @@ class LiveLogUpserts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        messages = batch.dropDuplicates(["record_id"]).withColumn("bucket", match_bucket(F.col("match_id")))
-        touched = cut_lineage(messages.select("match_id", "bucket").distinct())
-        buckets = [row["bucket"] for row in touched.select("bucket").distinct().collect()]
-        if not buckets:
+        messages = batch.dropDuplicates(["record_id"])
+        touched = cut_lineage(self._match_days(messages, batch_id))
+        days = [row["day"] for row in touched.select("day").distinct().collect()]
+        if not days:
             return
-        append_bucketed(messages, self.log_dir, batch_id, "bucket")
+        append_by_day(messages.join(touched, "match_id"), self.log_dir, batch_id)
         log = (
-            read_batches(spark, self.log_dir, [f"bucket={b}" for b in sorted(buckets)])
+            read_batches(spark, self.log_dir, [f"day={day}" for day in sorted(days)])
             .where(F.col("batch_id") <= batch_id)
             .join(touched.select("match_id"), "match_id", "left_semi")
-            .drop("batch_id", "attempt", "bucket")
+            .drop("batch_id", "attempt", "day")
         )
         merged = current_log(log)
         for view in self.views:
@@ -114,6 +113,16 @@ class LiveLogUpserts:
         # Last, so that readers see a match's earlier rows until its new ones are complete.
         append_batch(touched, self.touched_dir, batch_id)
 
+    def _match_days(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """``(match_id, day)`` of the batch's matches; only earlier batches count, so a replay finds the same days."""
+        first_day = F.coalesce(F.min(F.to_date("scouted_at")), F.lit("1970-01-01").cast("date"))
+        matches = messages.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(first_day.alias("day"))
+        touched = read_batches(messages.sparkSession, self.touched_dir)
+        if touched is None:
+            return matches
+        known = touched.where(F.col("batch_id") < batch_id).groupBy("match_id").agg(F.min("day").alias("_known"))
+        return matches.join(known, "match_id", "left").select("match_id", F.coalesce("_known", "day").alias("day"))
+
     def current(self, spark: SparkSession, view: MatchView) -> DataFrame | None:
         rows = read_batches(spark, self.view_dir(view))
         touched = read_batches(spark, self.touched_dir)

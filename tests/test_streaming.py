@@ -7,14 +7,17 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from table_compare import assert_same_rows, rows_of
 from rallylytics.operators.archive import archive_facts
+from rallylytics.operators.current_log import current_log
+from rallylytics.operators.facts import derive_facts
 from rallylytics.plans import live
 from rallylytics.sources import scout_text as st
 from rallylytics.sources import tables
-from rallylytics.streaming import jobs
+from rallylytics.streaming import jobs, live_stream
 from rallylytics.streaming.streaming_sql import LIVE_SCOREBOARD_SQL, WINDOWED_TEAM_KPIS_SQL
 
 
@@ -105,6 +108,42 @@ def test_scoreboard_follows_a_point_corrected_into_another_record(spark, odd_dir
     assert shown == [last["line_no"], before["line_no"]]
 
 
+def test_a_batch_that_stops_between_its_writes(spark, odd_dir, feed, monkeypatch):
+    """Readers then see the whole previous table; the batch is replayed and gives the batch result.
+
+    The made-up last part scouts half of every match on the next day: its matches keep their day.
+    """
+    late = F.col("line_no") % 2 == 0
+    feed = feed.withColumn("scouted_at", F.when(late, F.col("scouted_at") + F.make_dt_interval(F.lit(1))).otherwise(F.col("scouted_at")))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, state, checkpoint = (os.path.join(root, p) for p in ("landing", "state", "checkpoint"))
+    aliases = tables.player_aliases(spark, odd_dir)
+    run = lambda: jobs.keep_live_facts_current(spark, landing, aliases, state, checkpoint)
+    feed.where(~late).coalesce(1).write.parquet(f"{landing}/part=0")
+    before = run()
+    first_rows = rows_of(before.toPandas(), before.columns)
+    feed.where(late).coalesce(1).write.parquet(f"{landing}/part=1")
+
+    write = live_stream.append_batch
+
+    def stop_before_the_last_write(df, path, batch_id, *args):
+        if path.endswith("/touched"):
+            raise RuntimeError("stopped")
+        return write(df, path, batch_id, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(live_stream, "append_batch", stop_before_the_last_write)
+        with pytest.raises(StreamingQueryException):
+            run()
+    view = live_stream.facts_view(aliases)
+    between = live_stream.LiveLogUpserts(state, [view]).current(spark, view)
+    assert rows_of(between.toPandas(), before.columns) == first_rows
+    after, batch = run(), derive_facts(current_log(feed), aliases, "match_id")
+    assert rows_of(after.toPandas(), after.columns) == rows_of(batch.toPandas(), after.columns)
+    days = {f"day={r[0]}" for r in feed.where(~late).select(F.to_date("scouted_at")).distinct().collect()}
+    assert {name for name in os.listdir(f"{state}/log") if name.startswith("day=")} == days
+
+
 def test_team_kpi_stream(spark, odd_dir, feed):
     streamed = _run_in_two_parts(
         feed, "received_at", 6,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rallylytics.operators.archive import archive_plays
 from rallylytics.operators.crunch_rules import crunch_rule_comparison
+from rallylytics.operators.player_counts import count_players, player_sketches
 from rallylytics.operators.reports import (
     as_measures,
     attack_report,
@@ -57,6 +58,13 @@ def dashboard_selection_counts_job(spark: SparkSession, tables_dir: str, path: s
     return write_table(counts, "selection_counts", sort_by=("team", "opponent", "match_id"), path=path)
 
 
+def players_by_month_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Matches and players of each team per calendar month, from sketches stored (in ``path``) for each match."""
+    sketches = player_sketches(build_archive_facts(spark, tables_dir))
+    stored = write_table(sketches, "player_sketches", sort_by=("match_date",), path=path)
+    return count_players(stored, "team", F.trunc("match_date", "month").alias("month"))
+
+
 def archive_selection_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection_choices(build_archive_facts(spark, tables_dir))
 

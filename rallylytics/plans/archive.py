@@ -108,11 +108,12 @@ def build_archive_facts(
     parse keeps every fact of the teams' matches and saves most of the work.
     """
     uploads = tables.scout_files(spark, tables_dir)
+    files = uploads.count()  # before the filter, so that counting reads no text
     if teams:
         mentions = [F.col("value").contains(team) for team in teams]
         uploads = uploads.where(reduce(lambda a, b: a | b, mentions))
     aliases = tables.player_aliases(spark, tables_dir)
-    return archive_facts(st.lines(st.by_file(uploads)), aliases, crunch_rule, score_at)
+    return archive_facts(st.lines(st.by_file(uploads, files)), aliases, crunch_rule, score_at)
 
 
 def ingest_scout_files_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

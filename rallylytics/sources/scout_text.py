@@ -13,6 +13,8 @@ Malformed fields become nulls; they never fail the job.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +33,22 @@ ATTACK_COMBINATIONS = "[3ATTACKCOMBINATION]"
 SETTER_CALLS = "[3SETTERCALL]"
 SCOUT = "[3SCOUT]"
 
+# Files whose lines one task parses and sorts: about 6 MB of its memory for each file of a five-set match.
+FILES_PER_TASK = 64
+
 
-def by_file(scout_files: DataFrame) -> DataFrame:
+def by_file(scout_files: DataFrame, files: int | None = None) -> DataFrame:
     """The uploads hash-partitioned by file name, before a parse that looks at whole files.
 
     Windows over a file's lines then run in this partitioning, so its text moves
-    once and its lines never do.
+    once and its lines never do. Parsed lines take many times the room of the compressed
+    text, so the number of partitions follows the number of files, not the size of the
+    shuffled text: a task sorts the lines of about ``FILES_PER_TASK`` files in an archive
+    of any size. ``files`` is the number of files if the caller knows it, else they are counted.
     """
-    return scout_files.repartition("source_file")
+    files = scout_files.count() if files is None else files
+    at_once = min(files, scout_files.sparkSession.sparkContext.defaultParallelism)
+    return scout_files.repartition(max(1, at_once, math.ceil(files / FILES_PER_TASK)), "source_file")
 
 
 def sections(scout_files: DataFrame) -> DataFrame:

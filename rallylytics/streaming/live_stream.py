@@ -5,9 +5,10 @@ micro-batch, in ``foreachBatch``:
 
 1. finds the matches it touches, each with its day: the scouting date of the match's
    first batch, which stays the same however late or after midnight later messages are;
-2. appends its messages (resends within the batch collapsed) to a log partitioned by
-   that day, reads the touched matches back (only their days) and merges them into the current log with the batch operator
-   ``current_log`` - a correction replaces its record whatever order it arrived in;
+2. appends its messages as they came to a log partitioned by that day, reads the touched
+   matches back (only their days) and merges them into the current log with the batch operator
+   ``current_log`` - resends collapse, whether they came in one batch or in several, and a
+   correction replaces its record whatever order it arrived in;
 3. recomputes each view for those matches with the batch operators and appends
    the result, tagged with the batch id.
 
@@ -75,6 +76,15 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
+def with_days(messages: DataFrame, match_days: DataFrame) -> DataFrame:
+    """The messages of known matches with their match's day.
+
+    Whole messages are neither sorted nor shuffled for this while the list of matches can be
+    broadcast. Resends stay: ``current_log`` collapses them later, from the few columns a view uses.
+    """
+    return messages.join(match_days, "match_id")
+
+
 class LiveLogUpserts:
     """``foreachBatch`` handler: store the batch's messages, recompute views for touched matches."""
 
@@ -95,12 +105,11 @@ class LiveLogUpserts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        messages = batch.dropDuplicates(["record_id"])
-        touched = cut_lineage(self._match_days(messages, batch_id))
+        touched = cut_lineage(self._match_days(batch, batch_id))
         days = [row["day"] for row in touched.select("day").distinct().collect()]
         if not days:
             return
-        append_by_day(messages.join(touched, "match_id"), self.log_dir, batch_id)
+        append_by_day(with_days(batch, touched), self.log_dir, batch_id)
         log = (
             read_batches(spark, self.log_dir, [f"day={day}" for day in sorted(days)])
             .where(F.col("batch_id") <= batch_id)

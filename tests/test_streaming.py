@@ -144,6 +144,23 @@ def test_a_batch_that_stops_between_its_writes(spark, odd_dir, feed, monkeypatch
     assert {name for name in os.listdir(f"{state}/log") if name.startswith("day=")} == days
 
 
+def test_whole_messages_are_stored_without_a_shuffle(spark, feed, monkeypatch, capsys):
+    plans, append_by_day = [], live_stream.append_by_day
+
+    def keep_plan(messages, root, batch_id):
+        messages.explain()
+        plans.append(capsys.readouterr().out)
+        append_by_day(messages, root, batch_id)
+
+    monkeypatch.setattr(live_stream, "append_by_day", keep_plan)
+    view, resent = live_stream.scoreboard_view(), feed.unionByName(feed)
+    handler = live_stream.LiveLogUpserts(tempfile.mkdtemp(prefix="run-", dir="/tmp"), [view])
+    handler(resent, 0)
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    expected = view.build(current_log(feed))
+    assert rows_of(handler.current(spark, view).toPandas(), expected.columns) == rows_of(expected.toPandas(), expected.columns)
+
+
 def test_team_kpi_stream(spark, odd_dir, feed):
     streamed = _run_in_two_parts(
         feed, "received_at", 6,
